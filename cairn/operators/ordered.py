@@ -77,12 +77,12 @@ def with_previous(
     part = [*keys, bucket]
     w = Window.partitionBy(*part).orderBy(*_cols(order))
     d = (df.withColumn("_r", F.struct(*_cols(values)))
-         .withColumn("_p", F.lag("_r", 1).over(w)))
+         .withColumn("_lag", F.lag("_r", 1).over(w)))
     tails = d.groupBy(*part).agg(F.max_by("_r", F.struct(*_cols(order))).alias("_t"))
     wb = Window.partitionBy(*keys).orderBy(bucket) if keys else Window.orderBy(bucket)
     carry = tails.select(*part, F.lag("_t", 1).over(wb).alias("_ct"))
     d = d.join(carry, on=part, how="left")
-    return d.withColumn(name, F.coalesce("_p", "_ct")).drop("_r", "_p", "_ct")
+    return d.withColumn(name, F.coalesce("_lag", "_ct")).drop("_r", "_lag", "_ct")
 
 
 def with_running(

@@ -81,3 +81,40 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "cairn-out", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing has been written there yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    return spark.read.parquet(path)
+
+
+def merge_append(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> int:
+    """Insert rows of `df` whose key is not yet in the table at `path`; returns rows added.
+
+    Rows with equal keys are copies, so insert-if-absent is an upsert and a
+    rerun, or an overlapping drop, adds nothing.  When the table is
+    partitioned, the partition columns are part of the join so only touched
+    partitions are read (dynamic partition pruning).
+    """
+    spark = df.sparkSession
+    existing = read_if_exists(spark, path)
+    new = df.dropDuplicates(keys)
+    if existing is not None:
+        on = keys + [c for c in (partition_by or []) if c not in keys]
+        new = new.join(existing.select(*on), on, "left_anti")
+    new = new.persist()
+    try:
+        n = new.count()
+        if n or existing is None:
+            w = new.write.mode("append")
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.parquet(path)
+        return n
+    finally:
+        new.unpersist()
