@@ -9,7 +9,7 @@ the number of events) we find the segments that can be nearest to *some*
 point of the cell: with d the distance from the cell centre to its nearest
 start and h the cell's diagonal, any point's nearest start lies within d + h
 of the centre.  That nearest start is found by searching the 3x3 block of
-ever coarser cells around the centre until the bound fits inside the block,
+ever coarser cells (64x per level) around the centre until the bound fits inside the block,
 so far-away cells (a relay beacon kilometres from any trail) cost a few extra
 rounds on one row, not a scan per event.  Each event then meets only its
 cell's short candidate array, in one equi-join on the cell that adaptive
@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CELL_DEG = 0.0005
+# Each search level's cells are this many times wider than the previous level's.
+LEVEL_GROWTH = 64.0
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
@@ -39,7 +41,7 @@ def candidate_cells(cells: DataFrame, segments: DataFrame, cell: float = DEFAULT
     """
     spark = cells.sparkSession
     segs = segments.select(F.col("segment_id").alias("_sid"), F.col("lat").alias("_slat"),
-                           F.col("lon").alias("_slon"))
+                           F.col("lon").alias("_slon")).persist()
     half_diag = cell * math.sqrt(2.0) * (1.0 + 1e-6) + 1e-12
     pending = (cells.select("_qx", "_qy").distinct()
                .withColumn("_clat", (F.col("_qx") + F.lit(0.5)) * F.lit(cell))
@@ -72,9 +74,10 @@ def candidate_cells(cells: DataFrame, segments: DataFrame, cell: float = DEFAULT
         held.append(res)
         found.append(res.where(F.col("_ok")).select("_qx", "_qy", "_cands"))
         pending = res.where(F.col("_ok").isNull() | ~F.col("_ok")).select("_qx", "_qy", "_clat", "_clon")
-        level *= 4.0
+        level *= LEVEL_GROWTH
         if level > 4096.0:
             break
+    segs.unpersist()
     if not found:
         schema = "_qx long, _qy long, _cands array<struct<_slat:double,_slon:double,_sid:bigint>>"
         return spark.createDataFrame([], schema)
