@@ -225,3 +225,71 @@ def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinate requests joined to the stored segment features by exact position."""
     req = read_table(spark, data_dir, "score_requests").where(F.col("endpoint") == "coordinates")
     return sc.lookup_features(req, feature_table(spark, data_dir)).select(*sc.LOOKUP_COLUMNS)
+
+
+def _grid_search(spark: SparkSession, data_dir: str, grid, name: str, out_dir: str | None) -> DataFrame:
+    from cairn.operators.tuning import TRIAL_COLUMNS, run_grid
+
+    out = out_dir or new_output_dir(spark, name)
+    rows = complete_rows(feature_table(spark, data_dir)).select("segment_id", *ALL_FEATURES).persist()
+    try:
+        trials, winners = run_grid(rows, grid)
+    finally:
+        rows.unpersist()
+    schema = ("trial_ord int, n_clusters int, max_iter int, n_init int, algorithm string, scaler string, "
+              "features string, n_features int, silhouette double, calinski_harabasz double, "
+              "davies_bouldin double, inertia double, is_best boolean")
+    table = spark.createDataFrame([tuple(t[c] for c in TRIAL_COLUMNS) for t in trials], schema)
+    table.coalesce(1).write.mode("overwrite").parquet(f"{out}/trials")
+    best = [t for t in trials if t["is_best"]]
+    if best:
+        prob, cents = winners[best[0]["trial_ord"]]
+        model = DifficultyModel(best[0]["scaler"], list(prob.features), list(prob.center), list(prob.scale),
+                                km.order_clusters(np.asarray(cents)),
+                                {k: best[0][k] for k in ("n_clusters", "max_iter", "n_init", "algorithm", "features")})
+        save_model(spark, model, f"{out}/model")
+        model.predict(feature_table(spark, data_dir)).select("segment_id", "cluster", "distance") \
+            .write.mode("overwrite").parquet(f"{out}/labelled")
+    _TRAINED[(spark.sparkContext.applicationId, f"{name}:" + data_dir)] = out
+    return spark.read.parquet(f"{out}/trials").select(*TRIAL_COLUMNS)
+
+
+def tune_difficulty_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full grid search (1,080 trials); writes the trials table and the refitted best model."""
+    from cairn.operators.tuning import FULL_GRID
+
+    return _grid_search(spark, data_dir, FULL_GRID, "tuning", out_dir)
+
+
+def small_grid_tune(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Smaller grid search (96 trials); writes the trials table and the refitted best model."""
+    from cairn.operators.tuning import SMALL_GRID
+
+    return _grid_search(spark, data_dir, SMALL_GRID, "small_tuning", out_dir)
+
+
+def rank_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best trials of the full grid search by silhouette (earliest trial on ties)."""
+    key = (spark.sparkContext.applicationId, "tuning:" + data_dir)
+    path = _TRAINED.get(key)
+    if path is None or not _exists(spark, f"{path}/trials"):
+        tune_difficulty_model(spark, data_dir)
+        path = _TRAINED[key]
+    t = spark.read.parquet(f"{path}/trials")
+    top = t.orderBy(F.col("silhouette").desc(), F.col("trial_ord")).limit(5).collect()
+    rows = [(i + 1, r.trial_ord, r.n_clusters, r.scaler, r.features, r.silhouette) for i, r in enumerate(top)]
+    return spark.createDataFrame(rows, "rank int, trial_ord int, n_clusters int, scaler string, features string, "
+                                       "silhouette double")
+
+
+def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia and silhouette for k = 2..10 on all six standardised features, ten restarts each."""
+    from cairn.operators.tuning import elbow
+
+    rows = complete_rows(feature_table(spark, data_dir)).select("segment_id", *ALL_FEATURES).persist()
+    try:
+        pts = elbow(rows)
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame([(p["k"], p["inertia"], p["silhouette"]) for p in pts],
+                                 "k int, inertia double, silhouette double")
