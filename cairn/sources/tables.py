@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -90,7 +91,11 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        # A partitioned table that has received no rows yet holds no file to take a schema from.
+        return None
 
 
 def merge_append(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> int:
@@ -110,7 +115,7 @@ def merge_append(df: DataFrame, path: str, keys: list[str], partition_by: list[s
     new = new.persist()
     try:
         n = new.count()
-        if n or existing is None:
+        if n or (existing is None and not partition_by):
             w = new.write.mode("append")
             if partition_by:
                 w = w.partitionBy(*partition_by)
