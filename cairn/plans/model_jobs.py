@@ -293,3 +293,21 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.unpersist()
     return spark.createDataFrame([(p["k"], p["inertia"], p["silhouette"]) for p in pts],
                                  "k int, inertia double, silhouette double")
+
+
+def spectral_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spectral clustering (10-neighbour graph, k = 3) of the standardised segments, next to the k-means label."""
+    from cairn.operators.spectral import spectral_clustering as spectral
+
+    shared_dir(spark)
+    path = trained(spark, data_dir)
+    model = load_model(spark, f"{path}/model")
+    feats = feature_table(spark, data_dir)
+    rows = labelled_rows(feats, model)
+    sp = spectral(rows.select("_id", "x"), k=model.k)
+    km_lab = spark.read.parquet(f"{path}/labelled").select(F.col("segment_id").alias("_id"),
+                                                             F.col("cluster").alias("kmeans_cluster"))
+    out = new_output_dir(spark, "spectral")
+    sp.join(km_lab, "_id").select(F.col("_id").alias("segment_id"), F.col("cluster").alias("spectral_cluster"),
+                                  "kmeans_cluster").write.parquet(out)
+    return spark.read.parquet(out)
