@@ -84,6 +84,22 @@ def _nearest_many(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nd
     return lab, np.take_along_axis(d2, lab[:, :, None], axis=2)[:, :, 0]
 
 
+# Partial results of one round number at most (input partitions x runs x k) rows.  Up to this many
+# they are fetched as they are and added up on the driver, which saves a shuffle stage per round;
+# beyond it Spark adds them up first.
+DRIVER_PARTIALS = 1_000_000
+
+
+def _sum_partials(partials: DataFrame, bound: int, keys: list[str], values: list[str]) -> pd.DataFrame:
+    if bound <= DRIVER_PARTIALS:
+        return partials.toPandas().groupby(keys, as_index=False)[values].sum()
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values]).toPandas()
+
+
+def _partitions(data: DataFrame) -> int:
+    return max(1, data.rdd.getNumPartitions())
+
+
 def _rows(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
     return rows.select(F.col(id_col).cast("long").alias("_id"), *[F.col(c).cast("double").alias(c) for c in columns])
 
@@ -109,12 +125,12 @@ def kmeans_pp_init(rows: DataFrame, id_col: str, columns: Sequence[str], problem
 
         def draw(it, live=live, step=step):
             groups = _by_problem(live)
+            best: dict[tuple[int, int], tuple] = {}
             for pdf in it:
                 if pdf.empty:
                     continue
                 ids = pdf["_id"].to_numpy()
                 raw = pdf[cols].to_numpy(dtype=float)
-                out = []
                 for pid, rs in groups.items():
                     x = probs[pid].transform(raw, cols)
                     if step == 0:
@@ -125,15 +141,25 @@ def kmeans_pp_init(rows: DataFrame, id_col: str, columns: Sequence[str], problem
                         u = _uniform(ids, _salt(seed, pid, r, step))
                         with np.errstate(divide="ignore"):
                             key = np.where(w[:, j] > 0, -np.log(u) / np.where(w[:, j] > 0, w[:, j], 1.0), np.inf)
-                        i = int(np.argmin(key))
-                        out.append((pid, r, float(key[i]), int(ids[i]), *x[i], *[0.0] * (MAX_DIM - x.shape[1])))
-                yield pd.DataFrame(out, columns=["pid", "run", "key", "id", *_SUMS])
+                        tied = np.flatnonzero(key == key.min())
+                        i = int(tied[np.argmin(ids[tied])])
+                        cand = (pid, r, float(key[i]), int(ids[i]), *x[i], *[0.0] * (MAX_DIM - x.shape[1]))
+                        if (pid, r) not in best or cand[2:4] < best[(pid, r)][2:4]:
+                            best[(pid, r)] = cand
+            if best:
+                yield pd.DataFrame(list(best.values()), columns=["pid", "run", "key", "id", *_SUMS])
 
         schema = "pid int, run int, key double, id long, " + ", ".join(f"{s} double" for s in _SUMS)
-        best = (data.mapInPandas(draw, schema).groupBy("pid", "run")
-                .agg(F.min_by(F.struct("id", *_SUMS), F.struct("key", "id")).alias("b")).collect())
-        for b in best:
-            chosen[(b.pid, b.run)].append(np.array([b.b[s] for s in _SUMS[: len(probs[b.pid].features)]]))
+        partials = data.mapInPandas(draw, schema)
+        if _partitions(data) * len(live) <= DRIVER_PARTIALS:
+            pdf = partials.toPandas().sort_values(["pid", "run", "key", "id"]).drop_duplicates(["pid", "run"])
+            best = [(int(b.pid), int(b.run), [getattr(b, c) for c in _SUMS]) for b in pdf.itertuples(index=False)]
+        else:
+            rows_ = (partials.groupBy("pid", "run")
+                     .agg(F.min_by(F.struct("id", *_SUMS), F.struct("key", "id")).alias("b")).collect())
+            best = [(b.pid, b.run, [b.b[c] for c in _SUMS]) for b in rows_]
+        for pid, run, vec in best:
+            chosen[(pid, run)].append(np.array(vec[: len(probs[pid].features)]))
     return {key: np.array(v) for key, v in chosen.items()}
 
 
@@ -156,6 +182,7 @@ def lloyd(rows: DataFrame, id_col: str, columns: Sequence[str], problems: Sequen
     res = {key: RunResult() for key in starts}
     caps = sorted(set(c for c in caps if c <= max_iter) | {max_iter})
     live = set(state)
+    n_parts = _partitions(data)
     it = 0
     while live and it < max_iter:
         it += 1
@@ -163,31 +190,35 @@ def lloyd(rows: DataFrame, id_col: str, columns: Sequence[str], problems: Sequen
 
         def step(batches, cur=cur):
             groups = _by_problem(cur)
+            acc: dict[int, tuple[np.ndarray, np.ndarray]] = {}
             for pdf in batches:
                 if pdf.empty:
                     continue
                 raw = pdf[cols].to_numpy(dtype=float)
-                frames = []
                 for pid, rs in groups.items():
                     x = probs[pid].transform(raw, cols)
                     k, d = probs[pid].k, x.shape[1]
                     lab, _ = _nearest_many(x, np.stack([cur[(pid, r)] for r in rs]))
                     flat = (np.arange(len(rs))[None, :] * k + lab).ravel()
-                    cnt = np.bincount(flat, minlength=len(rs) * k)
-                    sums = np.zeros((len(rs) * k, MAX_DIM))
+                    cnt, sums = acc.setdefault(pid, (np.zeros(len(rs) * k, dtype=np.int64),
+                                                     np.zeros((len(rs) * k, MAX_DIM))))
+                    cnt += np.bincount(flat, minlength=len(rs) * k)
                     for i in range(d):
-                        sums[:, i] = np.bincount(flat, weights=np.repeat(x[:, i], len(rs)), minlength=len(rs) * k)
-                    nz = np.nonzero(cnt)[0]
-                    frames.append(pd.DataFrame({
-                        "pid": np.full(len(nz), pid, dtype=np.int32),
-                        "run": np.asarray(rs, dtype=np.int32)[nz // k], "c": (nz % k).astype(np.int32),
-                        "n": cnt[nz].astype(np.int64), **{s: sums[nz, i] for i, s in enumerate(_SUMS)}}))
-                if frames:
-                    yield pd.concat(frames, ignore_index=True)
+                        sums[:, i] += np.bincount(flat, weights=np.repeat(x[:, i], len(rs)), minlength=len(rs) * k)
+            frames = []
+            for pid, (cnt, sums) in acc.items():
+                k, rs = probs[pid].k, groups[pid]
+                nz = np.nonzero(cnt)[0]
+                frames.append(pd.DataFrame({
+                    "pid": np.full(len(nz), pid, dtype=np.int32),
+                    "run": np.asarray(rs, dtype=np.int32)[nz // k], "c": (nz % k).astype(np.int32),
+                    "n": cnt[nz], **{s: sums[nz, i] for i, s in enumerate(_SUMS)}}))
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
 
         schema = "pid int, run int, c int, n long, " + ", ".join(f"{s} double" for s in _SUMS)
-        agg = (data.mapInPandas(step, schema).groupBy("pid", "run", "c")
-               .agg(F.sum("n").alias("n"), *[F.sum(s).alias(s) for s in _SUMS]).toPandas())
+        bound = n_parts * sum(probs[pid].k for pid, _ in cur)
+        agg = _sum_partials(data.mapInPandas(step, schema), bound, ["pid", "run", "c"], ["n", *_SUMS])
         new = {key: c.copy() for key, c in cur.items()}
         for a in agg.itertuples(index=False):
             d = len(probs[a.pid].features)

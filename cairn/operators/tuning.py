@@ -14,6 +14,7 @@ the quality metrics are computed once per distinct winning clustering.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,6 +42,9 @@ FULL_GRID = Grid((2, 3, 4, 5, 6), (100, 300, 500), (10, 20, 30), ("lloyd", "elka
 # The smaller search: k 3-5, two caps, two restart counts, lloyd, standard and robust scalers.
 SMALL_GRID = Grid((3, 4, 5), (100, 300), (10, 20), ("lloyd",), ("standard", "robust"), tuple(FEATURE_SETS))
 
+# Metric jobs of different scaled inputs that may run at the same time.
+METRIC_JOBS = 4
+
 TRIAL_COLUMNS = ["trial_ord", "n_clusters", "max_iter", "n_init", "algorithm", "scaler", "features", "n_features",
                  "silhouette", "calinski_harabasz", "davies_bouldin", "inertia", "is_best"]
 
@@ -98,18 +102,23 @@ def run_grid(rows: DataFrame, grid: Grid, seed: int = 42, id_col: str = "segment
     for w in set(winner_of.values()):
         sc, fs, _ = pmeta[w[0]]
         by_input.setdefault((sc, fs), []).append(w)
-    for (sc, fs), ws in by_input.items():
+
+    def score_input(item):
+        (sc, fs), ws = item
         ws = sorted(ws)
         base = problems[(sc, fs, grid.k[0])]
         labelled = km.labels_for(rows, id_col, ALL_FEATURES, base, [sets[w][1] for w in ws]).persist()
         try:
             ks = [len(sets[w][1]) for w in ws]
-            sil = silhouettes(labelled, ks)
-            q = cluster_scores(labelled, ks)
+            return ws, silhouettes(labelled, ks), cluster_scores(labelled, ks)
         finally:
             labelled.unpersist()
-        for w, s, qq in zip(ws, sil, q):
-            metrics[w] = {"silhouette": s, **qq}
+
+    # The scaled inputs are independent, so their metric jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(METRIC_JOBS, len(by_input)))) as pool:
+        for ws, sil, q in pool.map(score_input, sorted(by_input.items())):
+            for w, s, qq in zip(ws, sil, q):
+                metrics[w] = {"silhouette": s, **qq}
     out = []
     for t in trials:
         m = metrics[winner_of[t["trial_ord"]]]

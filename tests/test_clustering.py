@@ -79,10 +79,14 @@ def test_blocked_silhouette_equals_brute_force(spark):
     assert n > 0 and abs(est - got[0]) <= max(0.05, 0.1 * abs(got[0]))
 
 
-def test_lloyd_fixed_start_equals_numpy(spark):
+@pytest.mark.parametrize("driver_partials", [km.DRIVER_PARTIALS, 0])
+def test_lloyd_fixed_start_equals_numpy(spark, monkeypatch, driver_partials):
+    # 0 forces the partial sums through a Spark aggregation, as on large inputs.
+    monkeypatch.setattr(km, "DRIVER_PARTIALS", driver_partials)
     rng = np.random.default_rng(1)
     x = np.concatenate([rng.normal(0, 1, (50, 2)), rng.normal(4, 1, (50, 2))])
-    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)],
+                               "id long, a double, b double").repartition(4)
     prob = km.Problem(0, ("a", "b"), (0.0, 0.0), (1.0, 1.0), 3)
     start = x[:3].copy()
     res = km.lloyd(df, "id", ["a", "b"], [prob], {(0, 0): start}, 20, tol=-1.0)
@@ -114,3 +118,18 @@ def test_training_laws_and_bundle_round_trip(spark, tmp_path):
     assert all(again[r.segment_id][0] == r.cluster for r in lab)
     assert labelled_rows(feats, back).count() == 120
     assert F is not None
+
+
+@pytest.mark.parametrize("driver_partials", [km.DRIVER_PARTIALS, 0])
+def test_seeding_ignores_partitioning(spark, monkeypatch, driver_partials):
+    monkeypatch.setattr(km, "DRIVER_PARTIALS", driver_partials)
+    rng = np.random.default_rng(2)
+    x = rng.normal(0, 1, (300, 2))
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
+    prob = km.Problem(0, ("a", "b"), (0.0, 0.0), (1.0, 1.0), 4)
+    one = km.kmeans_pp_init(df.coalesce(1), "id", ["a", "b"], [prob], 3, 42)
+    many = km.kmeans_pp_init(df.repartition(7), "id", ["a", "b"], [prob], 3, 42)
+    for key in one:
+        assert np.array_equal(one[key], many[key])
+        # Every starting centre is a row of the data.
+        assert all(np.isclose(x, c).all(axis=1).any() for c in one[key])
