@@ -21,7 +21,7 @@ from cairn.operators.model import (DifficultyModel, fit_difficulty_model, labell
                                    save_model)
 from cairn.operators.quality import cluster_scores, sampled_silhouette, silhouettes
 from cairn.operators.scaling import ALL_FEATURES, complete_rows, fit_scalers, scaled
-from cairn.plans.segment_jobs import segment_features_job
+from cairn.plans.segment_jobs import segment_features_job, stored_features_path
 from cairn.sources.tables import merge_append, new_output_dir, read_table, shared_dir
 
 _TRAINED: dict[tuple[str, str], str] = {}
@@ -35,12 +35,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table of this data folder (written once per session)."""
-    key = (spark.sparkContext.applicationId, "features:" + data_dir)
-    path = _TRAINED.get(key)
+    path = stored_features_path(spark, data_dir)
     if path is None or not _exists(spark, path):
-        path = new_output_dir(spark, "segment_features")
-        segment_features_job(spark, data_dir, path)
-        _TRAINED[key] = path
+        segment_features_job(spark, data_dir)
+        path = stored_features_path(spark, data_dir)
     return spark.read.parquet(path)
 
 

@@ -15,6 +15,15 @@ FEATURE_TABLE_COLUMNS = ["segment_id", "track_id", "lat", "lon", "length_m", "sl
                          "density", "offtrack_rate", "stuck_rate", "sos_rate"]
 
 
+# Feature tables this session wrote into folders of its own, by (application, data folder).
+_STORED: dict[tuple[str, str], str] = {}
+
+
+def stored_features_path(spark: SparkSession, data_dir: str) -> str | None:
+    """Folder of the feature table already written for `data_dir` in this session, if any."""
+    return _STORED.get((spark.sparkContext.applicationId, data_dir))
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return (read_table(spark, data_dir, "track_points"), read_table(spark, data_dir, "pings"),
             read_table(spark, data_dir, "emergencies"))
@@ -35,6 +44,8 @@ def segment_features_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or new_output_dir(spark, "segment_features")
     segment_features_frame(spark, data_dir).write.mode("overwrite").parquet(out)
+    if out_dir is None:
+        _STORED[(spark.sparkContext.applicationId, data_dir)] = out
     return spark.read.parquet(out).select(*FEATURE_TABLE_COLUMNS)
 
 
