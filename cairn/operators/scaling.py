@@ -37,6 +37,22 @@ def complete_rows(df: DataFrame, features: Sequence[str] = ALL_FEATURES) -> Data
     return df.where(cond)
 
 
+def _order_statistic(rank: int, lo: float, hi: float, counts: tuple[int, int, int],
+                     inside: list[float]) -> float | None:
+    """Value of 0-based `rank` from the rows below, equal to lo, inside and equal to hi; None if outside."""
+    below, at_lo, at_hi = counts
+    r = rank - below
+    if r < 0:
+        return None
+    if r < at_lo:
+        return lo
+    r -= at_lo
+    if r < len(inside):
+        return inside[r]
+    r -= len(inside)
+    return hi if r < at_hi else None
+
+
 def exact_quantiles(df: DataFrame, features: Sequence[str], probs: Sequence[float] = QUARTILES,
                     accuracy: int = ACCURACY) -> dict[str, list[float]]:
     """Exact linearly interpolated quantiles of each feature (nulls ignored)."""
@@ -46,6 +62,7 @@ def exact_quantiles(df: DataFrame, features: Sequence[str], probs: Sequence[floa
                                                 for p in probs for s in (-1, 1)], accuracy).alias(f"a_{f}")
                      for f in features]).collect()[0]
     aggs = []
+    ends: dict[tuple[str, int], tuple[float, float]] = {}
     for f in features:
         br = n_row[f"a_{f}"] or []
         for j in range(len(probs)):
@@ -53,9 +70,14 @@ def exact_quantiles(df: DataFrame, features: Sequence[str], probs: Sequence[floa
                 lo, hi = -math.inf, math.inf
             else:
                 lo, hi = br[2 * j], br[2 * j + 1]
+            # Ties at the bracket ends are only counted, so a column that is mostly one value
+            # (a zero rate, say) still sends just the few values strictly inside the bracket.
             aggs.append(F.count_if(x[f] < F.lit(lo)).alias(f"b_{f}_{j}"))
-            aggs.append(F.array_sort(F.collect_list(F.when((x[f] >= F.lit(lo)) & (x[f] <= F.lit(hi)), x[f])))
+            aggs.append(F.count_if(x[f] == F.lit(lo)).alias(f"lo_{f}_{j}"))
+            aggs.append((F.count_if(x[f] == F.lit(hi)) if hi != lo else F.lit(0)).alias(f"hi_{f}_{j}"))
+            aggs.append(F.array_sort(F.collect_list(F.when((x[f] > F.lit(lo)) & (x[f] < F.lit(hi)), x[f])))
                         .alias(f"v_{f}_{j}"))
+            ends[(f, j)] = (lo, hi)
     r = df.agg(*aggs).collect()[0] if aggs else None
     out: dict[str, list[float]] = {}
     fallback = []
@@ -69,12 +91,14 @@ def exact_quantiles(df: DataFrame, features: Sequence[str], probs: Sequence[floa
             h = p * (n - 1)
             k0 = int(math.floor(h))
             k1 = min(k0 + 1, n - 1)
-            below, v = r[f"b_{f}_{j}"], r[f"v_{f}_{j}"]
-            i0, i1 = k0 - below, k1 - below
-            if i0 < 0 or i1 >= len(v):
+            lo, hi = ends[(f, j)]
+            counts = (r[f"b_{f}_{j}"], r[f"lo_{f}_{j}"], r[f"hi_{f}_{j}"])
+            v0, v1 = _order_statistic(k0, lo, hi, counts, r[f"v_{f}_{j}"]), \
+                _order_statistic(k1, lo, hi, counts, r[f"v_{f}_{j}"])
+            if v0 is None or v1 is None:
                 fallback.append(f)
                 break
-            vals.append(v[i0] + (h - k0) * (v[i1] - v[i0]))
+            vals.append(v0 + (h - k0) * (v1 - v0))
         out[f] = vals
     if fallback:
         row = df.agg(*[F.percentile(x[f], list(probs)).alias(f) for f in fallback]).collect()[0]

@@ -41,6 +41,25 @@ def test_exact_quantiles_match_numpy(spark):
         assert abs(rank - p * len(vals)) <= 0.01 * len(vals)
 
 
+@pytest.mark.parametrize("zeros", [0.9, 0.5, 1.0])
+def test_exact_quantiles_with_heavy_ties(spark, monkeypatch, zeros):
+    # Mostly one value, as for a rate that is zero on most segments; the whole-column
+    # percentile must not be needed, so it is made to fail here.
+    from cairn.operators import scaling
+
+    def no_full_sort(*a, **k):
+        raise AssertionError("fell back to a whole-column percentile")
+
+    monkeypatch.setattr(scaling.F, "percentile", no_full_sort)
+    rng = np.random.default_rng(4)
+    n = 4000
+    vals = np.where(rng.uniform(size=n) < zeros, 0.0, np.round(rng.exponential(size=n), 2))
+    vals[:7] = [0.0, 0.0, 1.5, 1.5, 1.5, 2.0, 0.25]
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(3)
+    got = exact_quantiles(df, ["v"], (0.25, 0.5, 0.75), accuracy=100)["v"]
+    assert got == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])), abs=1e-12)
+
+
 def test_metrics_worked_case(spark):
     df = _x(spark, [0, 2, 10, 14], [0, 0, 1, 1])
     assert silhouettes(df, [2])[0] == pytest.approx(0.720299, abs=1e-6)
