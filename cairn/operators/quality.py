@@ -64,11 +64,10 @@ def _pair_sums(query: DataFrame, ref: DataFrame, ks: list[int], dim: int, block:
                 d = np.sqrt(np.maximum(d2, 0.0))
                 s = d @ onehot(l2)
                 out_id.append(ids1)
-                out_lab.extend(list(l1))
-                out_s.extend(list(s))
+                out_lab.extend(l1)
+                out_s.extend(s)
             if out_id:
-                yield pd.DataFrame({"_id": np.concatenate(out_id),
-                                    "lab": [list(v) for v in out_lab], "sums": [list(v) for v in out_s]})
+                yield pd.DataFrame({"_id": np.concatenate(out_id), "lab": out_lab, "sums": out_s})
 
     cols = pairs.select("id1", "x1", "lab1", F.col("id2"), "x2", "lab2")
     part = cols.mapInPandas(fn, "_id long, lab array<double>, sums array<double>")

@@ -98,6 +98,18 @@ def test_blocked_silhouette_equals_brute_force(spark):
     assert n > 0 and abs(est - got[0]) <= max(0.05, 0.1 * abs(got[0]))
 
 
+def test_silhouette_leaves_out_unlabelled_rows(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(0, 1, (40, 2)), rng.normal(6, 1, (40, 2))])
+    lab = np.repeat([0, 1], 40)
+    rows = [(i, [float(v) for v in x[i]], [None if i % 7 == 0 else int(lab[i]), int(lab[i])]) for i in range(len(x))]
+    df = spark.createDataFrame(rows, "_id long, x array<double>, lab array<int>")
+    got = silhouettes(df, [2, 2], block=13)
+    keep = np.arange(len(x)) % 7 != 0
+    assert got[0] == pytest.approx(_silhouette_brute(x[keep], lab[keep]), abs=1e-9)
+    assert got[1] == pytest.approx(_silhouette_brute(x, lab), abs=1e-9)
+
+
 @pytest.mark.parametrize("driver_partials", [km.DRIVER_PARTIALS, 0])
 def test_lloyd_fixed_start_equals_numpy(spark, monkeypatch, driver_partials):
     # 0 forces the partial sums through a Spark aggregation, as on large inputs.
