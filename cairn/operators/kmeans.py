@@ -255,19 +255,21 @@ def evaluate(rows: DataFrame, id_col: str, columns: Sequence[str], problems: Seq
         groups.setdefault((pid, len(cs)), []).append(i)
 
     def ev(batches):
+        sse = np.zeros(len(keys))
+        seen = False
         for pdf in batches:
             if pdf.empty:
                 continue
+            seen = True
             raw = pdf[cols].to_numpy(dtype=float)
-            ii, sse = [], []
             for (pid, _), idx in groups.items():
                 x = probs[pid].transform(raw, cols)
                 _, d2 = _nearest_many(x, np.stack([sets[keys[i]][1] for i in idx]))
-                ii.extend(idx)
-                sse.extend(d2.sum(axis=0).tolist())
-            yield pd.DataFrame({"i": np.asarray(ii, dtype=np.int32), "sse": np.asarray(sse, dtype=float)})
+                sse[idx] += d2.sum(axis=0)
+        if seen:
+            yield pd.DataFrame({"i": np.arange(len(keys), dtype=np.int32), "sse": sse})
 
-    agg = data.mapInPandas(ev, "i int, sse double").groupBy("i").agg(F.sum("sse").alias("sse")).toPandas()
+    agg = _sum_partials(data.mapInPandas(ev, "i int, sse double"), _partitions(data) * len(keys), ["i"], ["sse"])
     return {keys[int(a.i)]: float(a.sse) for a in agg.itertuples(index=False)}
 
 

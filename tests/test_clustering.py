@@ -164,3 +164,21 @@ def test_seeding_ignores_partitioning(spark, monkeypatch, driver_partials):
         assert np.array_equal(one[key], many[key])
         # Every starting centre is a row of the data.
         assert all(np.isclose(x, c).all(axis=1).any() for c in one[key])
+
+
+@pytest.mark.parametrize("driver_partials", [km.DRIVER_PARTIALS, 0])
+def test_inertia_of_many_centre_sets_equals_numpy(spark, monkeypatch, driver_partials):
+    monkeypatch.setattr(km, "DRIVER_PARTIALS", driver_partials)
+    rng = np.random.default_rng(9)
+    x = rng.normal(0, 2, (200, 2))
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)],
+                               "id long, a double, b double").repartition(5)
+    p2 = km.Problem(0, ("a", "b"), (1.0, -1.0), (2.0, 0.5), 2)
+    p3 = km.Problem(1, ("a",), (0.0,), (1.0,), 3)
+    sets = {"two": (0, rng.normal(size=(2, 2))), "three": (1, rng.normal(size=(3, 1))),
+            "other": (0, rng.normal(size=(2, 2)))}
+    got = km.evaluate(df, "id", ["a", "b"], [p2, p3], sets)
+    for key, (pid, cents) in sets.items():
+        z = [p2, p3][pid].transform(x, ["a", "b"])
+        want = ((z[:, None, :] - cents[None]) ** 2).sum(-1).min(axis=1).sum()
+        assert got[key] == pytest.approx(want, rel=1e-12)
