@@ -87,7 +87,7 @@ def _nearest_many(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nd
 # Partial results of one round number at most (input partitions x runs x k) rows.  Up to this many
 # they are fetched as they are and added up on the driver, which saves a shuffle stage per round;
 # beyond it Spark adds them up first.
-DRIVER_PARTIALS = 1_000_000
+DRIVER_PARTIALS = 250_000
 
 
 def _sum_partials(partials: DataFrame, bound: int, keys: list[str], values: list[str]) -> pd.DataFrame:
