@@ -15,10 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.graph import components, saved
+from cairn.llm.numbering import document_key
 from cairn.llm.text import find_words, mix, sequence_hashes, slices
 
 WORDS = 5
@@ -167,7 +168,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     An empty table gives no rows; columns other than doc_id and text are not read.
     """
     id_type = dict(docs.dtypes)["doc_id"]
-    keyed = docs.select("doc_id", "text", _fetch_key().alias("fetch"))
+    keyed = docs.select("doc_id", "text", document_key().alias("fetch"))
     seen = saved(keyed.mapInArrow(_signatures, f"doc_id {id_type}, fetch bigint, node binary, n_shingles bigint, "
                                                "bands array<bigint>"), "signatures")
     first = saved(seen.where("node is not null").groupBy("node")
@@ -200,11 +201,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _fetch_key() -> Column:
-    """Finds a document's text again; rows without doc_id are found by their text."""
-    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-
-
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one document left of each group of near-duplicates; all columns are kept.
 
