@@ -26,11 +26,11 @@ QUESTION_OVERLAP = 0.75
 ANSWER_OVERLAP = 0.5
 SHORTEST_ITEM = 8
 SHINGLE = 5
-BLOCK_PARTS = 8
+BLOCK_PARTS = 2
 INDEX_BYTES = 8 << 20
 K1, B = 1.2, 0.75
 
-_LAST_SENTENCE = re.compile(r"(?s)^(.*[.?!:;\n])\s*(\S.*)$")
+_SENTENCE_END = re.compile(r"[.?!:;\n]\s+(?=\S)")
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -42,9 +42,11 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def split_item(text: str) -> tuple[str, str]:
-    """Question and answer: the last sentence answers what comes before it; one sentence is both."""
-    found = _LAST_SENTENCE.match(text.strip())
-    return (found[1], found[2]) if found else (text, text)
+    """Question and answer: the last sentences of eight words or more, and what comes before; one sentence is both."""
+    for end in reversed([m.end() for m in _SENTENCE_END.finditer(text)]):
+        if len(text[end:].split()) >= SHORTEST_ITEM:
+            return text[:end], text[end:]
+    return text, text
 
 
 class ItemIndex:
@@ -109,6 +111,7 @@ class ItemIndex:
         hit, term = hit[true], term[true]
         owner = np.searchsorted(words.offsets, hit, side="right") - 1
         half = first_half[owner] + (hit - words.offsets[owner]) // PART_WORDS
+        half, term = np.divmod(np.unique(half * len(self.terms) + term), len(self.terms))
         count = self.bound_at[term + 1] - self.bound_at[term]
         entry = np.repeat(self.bound_at[term] - np.cumsum(count) + count, count) + np.arange(count.sum())
         size = int(first_half[-1]) * self.blocks
@@ -131,7 +134,8 @@ class ItemIndex:
             passage = np.unique(words.hashes[start:end])
             for part in range(block * BLOCK_PARTS, min((block + 1) * BLOCK_PARTS, len(self.impacts))):
                 terms, impact = self.impacts[part]
-                score = float(impact[np.isin(terms, passage, assume_unique=True)].sum())
+                at = np.minimum(np.searchsorted(passage, terms), len(passage) - 1)
+                score = float(impact[passage[at] == terms].sum())
                 key = text, self.part_item[part]
                 if score < THRESHOLD - 1e-9:
                     continue
