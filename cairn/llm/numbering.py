@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +18,26 @@ def numbered(df: DataFrame, order: list[str], name: str = "row_number") -> DataF
     """Add ``name``: 0, 1, 2, ... in the order of the columns ``order``; rows equal in all of them are interchangeable.
 
     Rows are sorted by range partitions and stored; each partition then adds the row counts of those before it. With
-    an empty ``order``, rows are numbered as they stand in the table.
+    an empty ``order``, rows are numbered as they stand in the table's files, by name.
     """
-    placed = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
+    if not order:
+        return _numbered_in_files(df, name)
+    return _numbered_in_parts(df.repartitionByRange(*order).sortWithinPartitions(*order), name)
+
+
+def _numbered_in_files(df: DataFrame, name: str) -> DataFrame:
+    try:
+        placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    except AnalysisException:  # not read from files
+        return _numbered_in_parts(df, name)
+    before = (placed.groupBy("_file").count()
+              .select("_file", (F.sum("count").over(Window.orderBy("_file")) - F.col("count")).alias("_before")))
+    # One row per file of the table.
+    return (placed.join(F.broadcast(before), "_file")
+            .withColumn(name, F.col("_before") + F.col("_at")).drop("_file", "_at", "_before"))
+
+
+def _numbered_in_parts(placed: DataFrame, name: str) -> DataFrame:
     at = F.monotonically_increasing_id()
     stored = saved(placed.withColumn("_part", F.shiftright(at, 33)).withColumn("_at", at.bitwiseAND((1 << 33) - 1)), "numbered")
     before = (stored.groupBy("_part").count()
