@@ -4,7 +4,8 @@ Each passage of a document is a query. Items are indexed in parts of up to 64 wo
 the score it gets from its own words, so 1 means that all of them occur in the passage. Frequent words are set aside
 as long as they cannot make up half of the threshold for any part. For the other words, each block of parts has an
 upper bound per word, and a passage is scored exactly only against blocks whose bounds add up to the threshold.
-A retrieved item counts as leaked when enough of its question and of its answer occur there word for word.
+A retrieved item counts as leaked when enough of its question and of its answer occur there word for word, whatever the
+case and punctuation.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.text import Words, find_words, sequence_hashes, slices
+from cairn.llm.text import Words, find_words, plain, sequence_hashes, slices
 
 PART_WORDS = 64
 THRESHOLD = 0.5
@@ -33,8 +35,13 @@ K1, B = 1.2, 0.75
 _SENTENCE_END = re.compile(r"[.?!:;\n]\s+(?=\S)")
 
 
+def _words(column: pa.Array) -> Words:
+    """Words in lower case and without ASCII punctuation."""
+    return find_words(plain(pc.utf8_lower(column)))
+
+
 def _hashes(text: str) -> np.ndarray:
-    return find_words(pa.array([text]), lower=True).hashes
+    return _words(pa.array([text])).hashes
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -129,7 +136,7 @@ class ItemIndex:
         """Leaked items of each text: text number, item, best score, and the overlap of question and answer."""
         if not self.items:
             return []
-        words, found = find_words(column, lower=True), {}
+        words, found = _words(column), {}
         for text, start, end, block in self.candidates(words):
             passage = np.unique(words.hashes[start:end])
             for part in range(block * BLOCK_PARTS, min((block + 1) * BLOCK_PARTS, len(self.impacts))):

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cairn.llm.text import SPACES, find_words, mix, slices, text_buffer
+from cairn.llm.text import find_words, mix, plain, slices
 
 DICE = 0.7
 
@@ -37,15 +37,6 @@ NOTICES = {
     "All rights reserved": "All rights reserved.",
 }
 
-_PLAIN = np.arange(256, dtype=np.uint8)
-_PLAIN[[i for i in range(128) if not chr(i).isalnum() and i not in SPACES]] = 32
-
-
-def _plain(column: pa.Array) -> pa.Array:
-    """The texts with ASCII punctuation turned into spaces."""
-    data, offsets = text_buffer(column)
-    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(_PLAIN[data])])
-
 
 def _bigrams(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes[:-1] * np.uint64(3) + mix(hashes[1:]))
@@ -53,12 +44,12 @@ def _bigrams(hashes: np.ndarray) -> np.ndarray:
 
 def _scan(notices: dict[str, str], dice: float):
     names = list(notices)
-    sets = [np.unique(_bigrams(find_words(_plain(pa.array([x])), lower=True).hashes)) for x in notices.values()]
+    sets = [np.unique(_bigrams(find_words(plain(pa.array([x])), lower=True).hashes)) for x in notices.values()]
     known = np.unique(np.concatenate(sets))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = find_words(_plain(batch.column("text")), lower=True)
+            words = find_words(plain(batch.column("text")), lower=True)
             owner, found = words.owner(), {}
             pairs = _bigrams(words.hashes) if len(owner) else np.zeros(0, np.uint64)
             text = words.data.tobytes()

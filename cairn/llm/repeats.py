@@ -135,7 +135,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         shared.where("not alike").join(kinds.where("n > 1").select("seed", "words"), ["seed", "words"])
         .select("key", "first", "count"))
     partly = windows.where("n = 1").join(again, ["seed", "words"]).select("key", F.col("at").alias("first"), F.lit(1).alias("count"))
-    covered = whole.union(partly).groupBy("key").agg(F.collect_list(F.struct("first", "count")).alias("parts"))
+    covered = whole.union(partly).groupBy("key").agg(F.collect_set(F.struct("first", "count")).alias("parts"))
     id_type = dict(docs.dtypes)["doc_id"]
     return (keyed.join(covered, "key", "left").select("doc_id", "text", "parts")
             .mapInArrow(_cut(window), f"doc_id {id_type}, n_words bigint, n_removed bigint, kept string"))

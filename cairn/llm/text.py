@@ -23,6 +23,8 @@ _LOWERED = _VALUES.copy()
 _LOWERED[65:91] = _VALUES[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[[i for i in range(128) if not chr(i).isalnum() and i not in SPACES]] = 32
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -70,6 +72,12 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def plain(column: pa.Array) -> pa.Array:
+    """The texts with ASCII punctuation turned into spaces."""
+    data, offsets = text_buffer(column)
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(_PLAIN[data])])
+
+
 def find_words(column: pa.Array, lower: bool = False) -> Words:
     """Words of every text; ``lower`` hashes A-Z as a-z."""
     data, bounds = text_buffer(column)
