@@ -18,16 +18,17 @@ from cairn.llm.numbering import document_key, numbered
 CYCLE = 400
 BLOCK_ROWS = 16
 
-#: Order of one cycle: for each slot, the entry of ``parts`` (number, blocks) whose released block is due first.
+#: Order of one cycle: for each slot, the entry of ``parts`` (quota, blocks left) whose released block is due first. Slots for
+#: which none is released, as a source has run out, are left out.
 _EARLIEST_DEADLINE = """
-aggregate(sequence(0, cast(length as int) - 1),
-  struct(transform(parts, p -> 0) as done, cast(array() as array<int>) as slots),
+aggregate(sequence(0, cast(slots as int) - 1),
+  struct(transform(parts, p -> 0) as done, cast(array() as array<int>) as picked),
   (state, t) -> transform(array(array_min(transform(parts, (p, k) -> CASE
-      WHEN state.done[k] < p.blocks AND floor(state.done[k] * length / p.blocks) <= t
-      THEN struct(cast(ceil((state.done[k] + 1) * length / p.blocks) as int) as due, k as k) END))),
+      WHEN state.done[k] < p.blocks AND floor(state.done[k] * slots / p.quota) <= t
+      THEN struct(cast(ceil((state.done[k] + 1) * slots / p.quota) as int) as due, k as k) END))),
     pick -> struct(transform(state.done, (d, k) -> if(k = pick.k, d + 1, d)) as done,
-                   array_append(state.slots, pick.k) as slots))[0],
-  state -> state.slots)
+                   if(pick is null, state.picked, array_append(state.picked, pick.k)) as picked))[0],
+  state -> state.picked)
 """
 
 
@@ -53,7 +54,7 @@ def _block_places(quotas: DataFrame) -> DataFrame:
              .join(quotas, F.col("start") * F.col("quota") < F.col("blocks"))
              .withColumn("blocks", F.least("quota", F.col("blocks") - F.col("start") * F.col("quota")).cast("int"))
              .groupBy("start", "end").agg(F.sort_array(F.collect_list(F.struct("source", "quota", "blocks"))).alias("parts"),
-                                          F.sum("blocks").alias("length"))
+                                          F.sum("quota").alias("slots"), F.sum("blocks").alias("length"))
              .withColumn("before", F.coalesce(F.sum((F.col("end") - F.col("start")) * F.col("length")).over(
                  Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     order = spans.select("start", "end", "before", "length", "parts", F.posexplode(F.expr(_EARLIEST_DEADLINE)).alias("slot", "k"))
@@ -74,7 +75,7 @@ def mixture(docs: DataFrame, weights: dict[str, float] | None = None, block_rows
     rows without doc_id that repeat a text, are placed each. An empty table gives an empty mixture.
     """
     facts = docs.select("source", document_key().alias("doc_key"), "doc_id").withColumn("shuffled", F.xxhash64("doc_key"))
-    rows = saved(numbered(facts, ["source", "shuffled", "doc_key"], "row"), "sources")
+    rows = saved(numbered(facts, ["source", "shuffled", "doc_key"]).select("row.*", F.col("number").alias("row")), "sources")
     quotas = saved(_quotas(rows.groupBy("source").agg(F.count("*").alias("rows")), weights, block_rows), "quotas")
     places = _block_places(quotas)
     first = quotas.select(F.col("source").alias("_source"), "first_row")

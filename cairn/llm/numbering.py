@@ -14,34 +14,30 @@ def document_key() -> Column:
     return F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit("text"), F.col("text"))).otherwise(F.xxhash64("doc_id"))
 
 
-def numbered(df: DataFrame, order: list[str], name: str = "row_number") -> DataFrame:
-    """Add ``name``: 0, 1, 2, ... in the order of the columns ``order``; rows equal in all of them are interchangeable.
+def numbered(df: DataFrame, order: list[str]) -> DataFrame:
+    """Rows (row, number): every row of ``df`` as a struct, numbered 0, 1, 2, ... in the order of the columns ``order``.
 
-    Rows are sorted by range partitions and stored; each partition then adds the row counts of those before it. With
-    an empty ``order``, rows are numbered as they stand in the table's files, by name.
+    Rows equal in all of them are interchangeable. Rows are sorted by range partitions and stored; each partition then adds
+    the row counts of those before it. With an empty ``order``, rows are numbered as they stand in the table's files, by name.
     """
-    if not order:
-        return _numbered_in_files(df, name)
-    return _numbered_in_parts(df.repartitionByRange(*order).sortWithinPartitions(*order), name)
-
-
-def _numbered_in_files(df: DataFrame, name: str) -> DataFrame:
+    row = F.struct(*(df[f"`{c}`"] for c in df.columns)).alias("row")
+    if order:
+        return _numbered_in_parts(df.repartitionByRange(*order).sortWithinPartitions(*order).select(row))
     try:
-        placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+        placed = df.select(row, F.col("_metadata.file_path").alias("part"), F.col("_metadata.row_index").alias("at"))
     except AnalysisException:  # not read from files
-        return _numbered_in_parts(df, name)
-    before = (placed.groupBy("_file").count()
-              .select("_file", (F.sum("count").over(Window.orderBy("_file")) - F.col("count")).alias("_before")))
-    # One row per file of the table.
-    return (placed.join(F.broadcast(before), "_file")
-            .withColumn(name, F.col("_before") + F.col("_at")).drop("_file", "_at", "_before"))
+        return _numbered_in_parts(df.select(row))
+    return _after_earlier_parts(placed)
 
 
-def _numbered_in_parts(placed: DataFrame, name: str) -> DataFrame:
+def _numbered_in_parts(rows: DataFrame) -> DataFrame:
     at = F.monotonically_increasing_id()
-    stored = saved(placed.withColumn("_part", F.shiftright(at, 33)).withColumn("_at", at.bitwiseAND((1 << 33) - 1)), "numbered")
-    before = (stored.groupBy("_part").count()
-              .select("_part", (F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_before")))
-    # One row per partition, so its size is bounded by the number of partitions.
-    return (stored.join(F.broadcast(before), "_part")
-            .withColumn(name, F.col("_before") + F.col("_at")).drop("_part", "_at", "_before"))
+    return _after_earlier_parts(saved(rows.select("row", F.shiftright(at, 33).alias("part"), at.bitwiseAND((1 << 33) - 1).alias("at")),
+                                      "numbered"))
+
+
+def _after_earlier_parts(placed: DataFrame) -> DataFrame:
+    before = (placed.groupBy("part").count()
+              .select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before")))
+    # One row per partition or file, so its size is bounded by their number.
+    return placed.join(F.broadcast(before), "part").select("row", (F.col("before") + F.col("at")).alias("number"))

@@ -34,7 +34,7 @@ _ASIDE = {"head", "script", "style", "noscript", "template", "iframe", "object",
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
            "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements of prose, which stay inside a marked article even when other pages quote them.
-_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "td", "th", "li", "dd", "dt", "article", "main", "figcaption"} | _INLINE
+_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "td", "th", "li", "dd", "dt", "figcaption"}
 #: Words in a class, id or role that name parts other than the article.
 _NAMED = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|"
                     r"sidebar|footer|header|masthead|topbar|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
@@ -120,12 +120,15 @@ def article_parts(root: Element) -> list[Element]:
 
 
 def subtree_hashes(parts: list[Element]) -> dict[int, int]:
-    """By id, the hash of every element that may belong to a template: its name and the words in it."""
+    """By id, the hash of every element that may belong to a template: its name and the words in it.
+
+    Elements within a line of text are left to the block around them.
+    """
     hashes = {}
     marked = parts[0].name != "html"
     for part in parts:
         for element in _walk(part):
-            if element.name in {"html", "body", "article", "main"} or marked and element.name in _PROSE:
+            if element.name in {"html", "body", "article", "main"} | _INLINE or marked and element.name in _PROSE:
                 continue
             words = " ".join(block_texts([element], {}, set()))
             if words:

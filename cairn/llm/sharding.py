@@ -68,13 +68,12 @@ def shard(rows: DataFrame, shards: int, order: list[str], seed: int = SEED, wind
     """
     if window is not None and window % shards:
         raise ValueError("window must be a multiple of shards")
-    table = numbered(rows.drop("shard", "slot"), order, "_row")
+    table = numbered(rows.drop("shard", "slot"), order)
     total = table.count()
-    start = F.lit(0).cast("bigint") if window is None else F.col("_row") - F.pmod("_row", F.lit(window))
+    start = F.lit(0).cast("bigint") if window is None else F.col("number") - F.pmod("number", F.lit(window))
     size = F.lit(total).cast("bigint") if window is None else F.least(F.lit(window), F.lit(total) - start).cast("bigint")
-    return (table.withColumn("_place", start + place(F.col("_row") - start, size, seed))
-            .withColumn("shard", F.pmod("_place", F.lit(shards)).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / shards)).drop("_row", "_place"))
+    return (table.withColumn("place", start + place(F.col("number") - start, size, seed))
+            .select("row.*", F.pmod("place", F.lit(shards)).cast("int").alias("shard"), F.floor(F.col("place") / shards).alias("slot")))
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, seed: int = SEED) -> DataFrame:
