@@ -84,22 +84,10 @@ def _nearest_many(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nd
     return lab, np.take_along_axis(d2, lab[:, :, None], axis=2)[:, :, 0]
 
 
-# Partial results of one round number at most (input partitions x runs x k) rows.  Up to this many
-# they are fetched as they are and added up on the driver, which saves a shuffle stage per round;
-# beyond it Spark adds them up first.
-DRIVER_PARTIALS = 250_000
-
-
-def _sum_partials(partials: DataFrame, bound: int, keys: list[str], values: list[str]) -> pd.DataFrame:
-    if bound <= DRIVER_PARTIALS:
-        return partials.toPandas().groupby(keys, as_index=False)[values].sum()
+def _sum_partials(partials: DataFrame, keys: list[str], values: list[str]) -> pd.DataFrame:
     return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values]).toPandas()
 
 
-def _partitions(data: DataFrame) -> int:
-    return max(1, data.rdd.getNumPartitions())
-
-
 def _rows(rows: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
     return rows.select(F.col(id_col).cast("long").alias("_id"), *[F.col(c).cast("double").alias(c) for c in columns])
 
@@ -151,13 +139,9 @@ def kmeans_pp_init(rows: DataFrame, id_col: str, columns: Sequence[str], problem
 
         schema = "pid int, run int, key double, id long, " + ", ".join(f"{s} double" for s in _SUMS)
         partials = data.mapInPandas(draw, schema)
-        if _partitions(data) * len(live) <= DRIVER_PARTIALS:
-            pdf = partials.toPandas().sort_values(["pid", "run", "key", "id"]).drop_duplicates(["pid", "run"])
-            best = [(int(b.pid), int(b.run), [getattr(b, c) for c in _SUMS]) for b in pdf.itertuples(index=False)]
-        else:
-            rows_ = (partials.groupBy("pid", "run")
-                     .agg(F.min_by(F.struct("id", *_SUMS), F.struct("key", "id")).alias("b")).collect())
-            best = [(b.pid, b.run, [b.b[c] for c in _SUMS]) for b in rows_]
+        found = (partials.groupBy("pid", "run")
+                 .agg(F.min_by(F.struct("id", *_SUMS), F.struct("key", "id")).alias("b")).collect())
+        best = [(b.pid, b.run, [b.b[c] for c in _SUMS]) for b in found]
         for pid, run, vec in best:
             chosen[(pid, run)].append(np.array(vec[: len(probs[pid].features)]))
     return {key: np.array(v) for key, v in chosen.items()}
@@ -182,7 +166,6 @@ def lloyd(rows: DataFrame, id_col: str, columns: Sequence[str], problems: Sequen
     res = {key: RunResult() for key in starts}
     caps = sorted(set(c for c in caps if c <= max_iter) | {max_iter})
     live = set(state)
-    n_parts = _partitions(data)
     it = 0
     while live and it < max_iter:
         it += 1
@@ -217,8 +200,7 @@ def lloyd(rows: DataFrame, id_col: str, columns: Sequence[str], problems: Sequen
                 yield pd.concat(frames, ignore_index=True)
 
         schema = "pid int, run int, c int, n long, " + ", ".join(f"{s} double" for s in _SUMS)
-        bound = n_parts * sum(probs[pid].k for pid, _ in cur)
-        agg = _sum_partials(data.mapInPandas(step, schema), bound, ["pid", "run", "c"], ["n", *_SUMS])
+        agg = _sum_partials(data.mapInPandas(step, schema), ["pid", "run", "c"], ["n", *_SUMS])
         new = {key: c.copy() for key, c in cur.items()}
         for a in agg.itertuples(index=False):
             d = len(probs[a.pid].features)
@@ -269,7 +251,7 @@ def evaluate(rows: DataFrame, id_col: str, columns: Sequence[str], problems: Seq
         if seen:
             yield pd.DataFrame({"i": np.arange(len(keys), dtype=np.int32), "sse": sse})
 
-    agg = _sum_partials(data.mapInPandas(ev, "i int, sse double"), _partitions(data) * len(keys), ["i"], ["sse"])
+    agg = _sum_partials(data.mapInPandas(ev, "i int, sse double"), ["i"], ["sse"])
     return {keys[int(a.i)]: float(a.sse) for a in agg.itertuples(index=False)}
 
 

@@ -21,7 +21,7 @@ from cairn.operators.model import (DifficultyModel, fit_difficulty_model, labell
                                    save_model)
 from cairn.operators.quality import cluster_scores, sampled_silhouette, silhouettes
 from cairn.operators.scaling import ALL_FEATURES, complete_rows, fit_scalers, scaled
-from cairn.plans.segment_jobs import segment_features_job, stored_features_path
+from cairn.plans.segment_jobs import input_state, segment_features_job, stored_features_path
 from cairn.sources.tables import merge_append, new_output_dir, read_table, shared_dir
 
 _TRAINED: dict[tuple[str, str], str] = {}
@@ -68,13 +68,13 @@ def train_difficulty_model(spark: SparkSession, data_dir: str, out_dir: str | No
         "run_id string, data_dir string, scaler string, features string, k int, max_iter int, n_init int, "
         "silhouette double, calinski_harabasz double, davies_bouldin double, status string")
     merge_append(run, os.path.join(shared_dir(spark), "cairn-runs"), ["run_id"])
-    _TRAINED[(spark.sparkContext.applicationId, "model:" + data_dir)] = out
+    _TRAINED[input_state(spark, data_dir)] = out
     return spark.read.parquet(f"{out}/labelled").select("segment_id", "cluster", "distance")
 
 
 def trained(spark: SparkSession, data_dir: str) -> str:
     """Output folder of the model trained on `data_dir` in this session (training it if needed)."""
-    key = (spark.sparkContext.applicationId, "model:" + data_dir)
+    key = input_state(spark, data_dir)
     path = _TRAINED.get(key)
     if path is None or not _exists(spark, f"{path}/model/manifest"):
         train_difficulty_model(spark, data_dir)

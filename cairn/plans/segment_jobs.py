@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from cairn.operators import features as feat
 from cairn.operators.segments import build_segments
-from cairn.sources.tables import new_output_dir, read_table
+from cairn.sources.tables import files_state, new_output_dir, read_table
 
 FEATURE_TABLE_COLUMNS = ["segment_id", "track_id", "lat", "lon", "length_m", "slope", "curvature",
                          "density", "offtrack_rate", "stuck_rate", "sos_rate"]
 
 
-# Feature tables this session wrote into folders of its own, by (application, data folder).
+# Feature tables this session wrote into folders of its own, by (application, state of the input files).
 _STORED: dict[tuple[str, str], str] = {}
 
 
+def input_state(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The application, and names, sizes and times of the input files: the key of what was computed from them."""
+    return spark.sparkContext.applicationId, files_state(spark, data_dir, ["track_points", "pings", "emergencies"])
+
+
 def stored_features_path(spark: SparkSession, data_dir: str) -> str | None:
     """Folder of the feature table already written for `data_dir` in this session, if any."""
-    return _STORED.get((spark.sparkContext.applicationId, data_dir))
+    return _STORED.get(input_state(spark, data_dir))
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -43,9 +48,10 @@ def segment_features_job(spark: SparkSession, data_dir: str, out_dir: str | None
     stored table instead of recomputing the snap.
     """
     out = out_dir or new_output_dir(spark, "segment_features")
+    state = input_state(spark, data_dir)
     segment_features_frame(spark, data_dir).write.mode("overwrite").parquet(out)
     if out_dir is None:
-        _STORED[(spark.sparkContext.applicationId, data_dir)] = out
+        _STORED[state] = out
     return spark.read.parquet(out).select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -86,11 +92,10 @@ def segment_features_for_day(spark: SparkSession, data_dir: str, day: str = "202
     pushed down to the Parquet scan.
     """
     pts, pings, emerg = _inputs(spark, data_dir)
-    start = dt.datetime.fromisoformat(day)
-    end = start + dt.timedelta(days=1)
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    start = dt.date.fromisoformat(day)
+    lo, hi = (F.lit(f"{d} 00:00:00").cast("timestamp_ntz") for d in (start, start + dt.timedelta(days=1)))
     if pings_table:
-        pings = spark.read.parquet(pings_table).where(F.col("date") == F.lit(start.date()))
+        pings = spark.read.parquet(pings_table).where(F.col("date") == F.lit(start))
     in_day = (F.col("timestamp") >= lo) & (F.col("timestamp") < hi)
     return feat.segment_features(pts, pings.where(in_day), emerg.where(in_day)).select(*FEATURE_TABLE_COLUMNS)
 

@@ -26,8 +26,10 @@ def _valid(arr):
 
 def parse_geoms(trails: DataFrame) -> DataFrame:
     """Add `_g` (parsed vertices) and `_ok` (the geometry is an array of objects with numeric lat and lon)."""
-    g = F.from_json(F.col("geom"), GEOM_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
-    d = trails.withColumn("_g", F.when(F.trim("geom").startswith("["), g))
+    # Inside brackets, text after the geometry makes the whole malformed.
+    alone = F.from_json(F.concat(F.lit("["), F.col("geom"), F.lit("]")), f"array<{GEOM_SCHEMA}>",
+                        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    d = trails.withColumn("_g", F.when(F.trim("geom").startswith("[") & (F.size(alone) == 1), F.get(alone, 0)))
     return d.withColumn("_ok", F.coalesce(_valid(F.col("_g")), F.lit(False)))
 
 

@@ -58,6 +58,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def files_state(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Names, sizes and modification times of the files of some input tables."""
+    found = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        found += sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return "\n".join(found)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors where jobs write tables and checkpoints.
 
@@ -68,6 +78,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="cairn-")
         sc.setCheckpointDir(d)
         d = sc.getCheckpointDir() or d
@@ -93,7 +105,9 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         # A partitioned table that has received no rows yet holds no file to take a schema from.
         return None
 

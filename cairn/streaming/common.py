@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,4 +43,4 @@ def frontier(spark: SparkSession, store: str):
     if t is None:
         return None
     m = t.agg(F.max("timestamp")).first()[0]
-    return None if m is None else m - __import__("datetime").timedelta(seconds=LATENESS_SECONDS)
+    return None if m is None else F.lit(str(m - dt.timedelta(seconds=LATENESS_SECONDS))).cast("timestamp_ntz")

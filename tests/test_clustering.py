@@ -110,10 +110,8 @@ def test_silhouette_leaves_out_unlabelled_rows(spark):
     assert got[1] == pytest.approx(_silhouette_brute(x, lab), abs=1e-9)
 
 
-@pytest.mark.parametrize("driver_partials", [km.DRIVER_PARTIALS, 0])
-def test_lloyd_fixed_start_equals_numpy(spark, monkeypatch, driver_partials):
+def test_lloyd_fixed_start_equals_numpy(spark):
     # 0 forces the partial sums through a Spark aggregation, as on large inputs.
-    monkeypatch.setattr(km, "DRIVER_PARTIALS", driver_partials)
     rng = np.random.default_rng(1)
     x = np.concatenate([rng.normal(0, 1, (50, 2)), rng.normal(4, 1, (50, 2))])
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)],
@@ -151,9 +149,7 @@ def test_training_laws_and_bundle_round_trip(spark, tmp_path):
     assert F is not None
 
 
-@pytest.mark.parametrize("driver_partials", [km.DRIVER_PARTIALS, 0])
-def test_seeding_ignores_partitioning(spark, monkeypatch, driver_partials):
-    monkeypatch.setattr(km, "DRIVER_PARTIALS", driver_partials)
+def test_seeding_ignores_partitioning(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(0, 1, (300, 2))
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double")
@@ -166,9 +162,7 @@ def test_seeding_ignores_partitioning(spark, monkeypatch, driver_partials):
         assert all(np.isclose(x, c).all(axis=1).any() for c in one[key])
 
 
-@pytest.mark.parametrize("driver_partials", [km.DRIVER_PARTIALS, 0])
-def test_inertia_of_many_centre_sets_equals_numpy(spark, monkeypatch, driver_partials):
-    monkeypatch.setattr(km, "DRIVER_PARTIALS", driver_partials)
+def test_inertia_of_many_centre_sets_equals_numpy(spark):
     rng = np.random.default_rng(9)
     x = rng.normal(0, 2, (200, 2))
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)],

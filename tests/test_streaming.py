@@ -47,3 +47,20 @@ def test_ingest_stream_equals_batch(spark, tmp_path):
     exp = clean_pings(batch)[0].collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, exp))
     assert spark.read.parquet(str(w / "q")).count() == 1
+
+
+def test_alert_of_a_device_that_stops_reporting(spark, tmp_path):
+    t0 = dt.datetime(2025, 11, 11, 6, 0)
+    ping = lambda device, ts, off: ("t", device, ts, 105.1, -6.2, 50.0, False, "cerah", off, ts)
+    drops = [[ping("lost", t0 + dt.timedelta(minutes=i), True) for i in range(5)],
+             *[[ping("other", t0 + dt.timedelta(days=d), False)] for d in (1, 2)]]
+    for n, rows in enumerate(drops):
+        spark.createDataFrame(rows, SCHEMAS["pings"]).coalesce(1).write.parquet(str(tmp_path / "in" / f"drop{n}"))
+    w = tmp_path / "w"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+    try:
+        detectors.alerts_stream(spark, str(tmp_path / "in" / "drop*"), str(w / "store"), str(w / "alerts"), str(w / "chk"), max_files=1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.device_id, r.timestamp) for r in spark.read.parquet(str(w / "alerts")).collect()] == [("lost", t0 + dt.timedelta(minutes=2))]
