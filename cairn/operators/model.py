@@ -76,13 +76,13 @@ def fit_difficulty_model(features: DataFrame, feature_names: Sequence[str] = ALL
 def save_model(spark: SparkSession, model: DifficultyModel, path: str) -> None:
     spark.createDataFrame([(f, i, c, s) for i, (f, c, s) in enumerate(zip(model.features, model.center, model.scale))],
                           "feature string, position int, center double, scale double") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
+        .coalesce(1).write.parquet(f"{path}/scaler")
     spark.createDataFrame([(c, i, float(v)) for c in range(model.k) for i, v in enumerate(model.centroids[c])],
                           "cluster int, position int, value double") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{path}/centroids")
+        .coalesce(1).write.parquet(f"{path}/centroids")
     manifest = {"scaler": model.scaler, "features": model.features, "k": model.k, "params": model.params}
     spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/manifest")
+        .write.text(f"{path}/manifest")
 
 
 def load_model(spark: SparkSession, path: str) -> DifficultyModel:

@@ -87,31 +87,32 @@ def _counts(df: DataFrame, nl: int) -> list[dict[int, int]]:
     return out
 
 
-def _mean_silhouette(sums: DataFrame, counts: list[dict[int, int]], ks: list[int], self_in_ref: bool) -> DataFrame:
+def _mean_silhouette(sums: DataFrame, counts: list[dict[int, int]], ks: list[int]) -> DataFrame:
+    """Sum and number of the rows' silhouettes per labelling, from their distance sums to each cluster."""
     offs = np.concatenate([[0], np.cumsum(ks)]).astype(int)
+    sizes = [np.array([counts[j].get(c, 0) for c in range(k)], float) for j, k in enumerate(ks)]
 
     def fn(batches):
         for pdf in batches:
-            acc = np.zeros(len(ks))
-            num = np.zeros(len(ks), dtype=np.int64)
-            for lab, s in zip(pdf["lab"], pdf["sums"]):
-                s = np.asarray(s)
-                for j, k in enumerate(ks):
-                    c = lab[j]
-                    if c is None or np.isnan(c):
-                        continue
-                    c = int(c)
-                    n_own = counts[j].get(c, 0) - (1 if self_in_ref else 0)
-                    num[j] += 1
-                    if n_own <= 0:
-                        continue
-                    a = s[offs[j] + c] / n_own
-                    others = [s[offs[j] + o] / counts[j][o] for o in range(k) if o != c and counts[j].get(o, 0) > 0]
-                    if not others:
-                        continue
-                    b = min(others)
-                    m = max(a, b)
-                    acc[j] += 0.0 if m == 0 else (b - a) / m
+            if pdf.empty:
+                continue
+            labels = np.stack([np.asarray(x, float) for x in pdf["lab"]])
+            totals = np.stack(pdf["sums"].to_numpy())
+            acc, num = np.zeros(len(ks)), np.zeros(len(ks), dtype=np.int64)
+            for j, size in enumerate(sizes):
+                rows = np.flatnonzero(~np.isnan(labels[:, j]))
+                own = labels[rows, j].astype(int)
+                dist = totals[rows, offs[j]:offs[j + 1]]
+                at = np.arange(len(rows))
+                inside = dist[at, own] / np.maximum(size[own] - 1, 1)
+                mean = np.where(size > 0, dist / np.maximum(size, 1), np.inf)
+                mean[at, own] = np.inf
+                nearest = mean.min(axis=1)
+                larger = np.maximum(inside, nearest)
+                # A row alone in its cluster, or without another cluster, counts as 0.
+                ok = (size[own] > 1) & np.isfinite(nearest) & (larger > 0)
+                acc[j] = ((nearest[ok] - inside[ok]) / larger[ok]).sum()
+                num[j] = len(rows)
             yield pd.DataFrame({"l": np.arange(len(ks)), "s": acc, "n": num})
 
     return sums.mapInPandas(fn, "l long, s double, n long").groupBy("l").agg(
@@ -125,34 +126,24 @@ def silhouettes(df: DataFrame, ks: list[int], block: int = BLOCK_ROWS) -> list[f
         return [None] * len(ks)
     counts = _counts(df, len(ks))
     sums = _pair_sums(df, df, ks, dim, block)
-    res = {r.l: (r.s, r.n) for r in _mean_silhouette(sums, counts, ks, True).collect()}
+    res = {r.l: (r.s, r.n) for r in _mean_silhouette(sums, counts, ks).collect()}
     return [res[j][0] / res[j][1] if j in res and res[j][1] else None for j in range(len(ks))]
 
 
-def sampled_silhouette(df: DataFrame, ks: list[int], query_rows: int = 4000, ref_rows: int = 50000,
-                       seed: int = 17, block: int = BLOCK_ROWS) -> list[tuple[float | None, int]]:
-    """Silhouette estimated on a hash sample of rows (chosen without looking at labels).
+def sampled_silhouette(df: DataFrame, ks: list[int], query_rows: int = 4000, seed: int = 17,
+                       block: int = BLOCK_ROWS) -> list[tuple[float | None, int]]:
+    """Silhouette estimated on a hash sample of about `query_rows` rows, chosen without looking at labels.
 
-    Each sampled row's a and b are measured against a reference sample (all
-    rows when there are at most `ref_rows`).  Returns (estimate, rows used).
+    Each sampled row is measured against all rows, so small clusters keep their
+    weight and the work grows linearly.  Returns (estimate, rows used).
     """
     n = df.count()
+    if n == 0:
+        return [(None, 0)] * len(ks)
     dim = len(df.select("x").first()["x"])
     u = (F.xxhash64("_id", F.lit(seed)).cast("double") / F.lit(2.0 ** 64) + 0.5)
-    q = df.where(u < F.lit(min(1.0, query_rows / max(n, 1))))
-    u2 = (F.xxhash64("_id", F.lit(seed + 1)).cast("double") / F.lit(2.0 ** 64) + 0.5)
-    ref = df if n <= ref_rows else df.where(u2 < F.lit(ref_rows / n))
-    counts = _counts(ref, len(ks))
-    sums = _pair_sums(q, ref, ks, dim, block)
-    # A query row that is also a reference row must not count itself in its own cluster.
-    if n <= ref_rows:
-        res = {r.l: (r.s, r.n) for r in _mean_silhouette(sums, counts, ks, True).collect()}
-    else:
-        inref = sums.join(ref.select("_id").withColumn("_in", F.lit(True)), "_id", "left")
-        a = _mean_silhouette(inref.where(F.col("_in").isNotNull()).drop("_in"), counts, ks, True)
-        b = _mean_silhouette(inref.where(F.col("_in").isNull()).drop("_in"), counts, ks, False)
-        res = {r.l: (r.s, r.n) for r in a.unionByName(b).groupBy("l").agg(
-            F.sum("s").alias("s"), F.sum("n").alias("n")).collect()}
+    sums = _pair_sums(df.where(u < F.lit(min(1.0, query_rows / n))), df, ks, dim, block)
+    res = {r.l: (r.s, r.n) for r in _mean_silhouette(sums, _counts(df, len(ks)), ks).collect()}
     return [(res[j][0] / res[j][1], int(res[j][1])) if j in res and res[j][1] else (None, 0)
             for j in range(len(ks))]
 

@@ -17,8 +17,6 @@ SPEED_FACTORS = {
     "badai petir": 0.6, "berkabut": 0.5,
 }
 DAY_SECONDS = 86400
-# Largest weather table broadcast to every task (rows); larger tables are shuffled.
-MAX_BROADCAST_ROWS = 200_000
 
 
 def hm_seconds(c) -> Column:
@@ -52,13 +50,9 @@ def weather_windows(weather: DataFrame) -> DataFrame:
                                                       F.col("_p.hi").alias("hi")))).alias("_windows")))
 
 
-def _broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def attach_weather(reports: DataFrame, weather: DataFrame, ts: str = "timestamp") -> DataFrame:
     """Add `weather`: the condition of the report's day in force at its time of day, else 'unknown'."""
-    days = _broadcast_checked(weather_windows(weather), MAX_BROADCAST_ROWS)
+    days = weather_windows(weather)
     r = reports.withColumn("_day", F.to_date(F.col(ts))).withColumn("_t", time_of_day_seconds(ts))
     j = r.join(days, r["_day"] == days["day"], "left").drop("day")
     hit = F.filter(F.col("_windows"), lambda w: (w["lo"] <= F.col("_t")) & (F.col("_t") < w["hi"]))

@@ -105,7 +105,7 @@ def ingest_emergencies(spark: SparkSession, data_dir: str, table_path: str | Non
     merge_append(rows, table_path, ["emergency_id"])
     table = spark.read.parquet(table_path)
     unreg = table.where(~F.col("registered")).select("device_id").distinct()
-    unreg.write.mode("overwrite").parquet(table_path.rstrip("/") + "_unregistered_devices")
+    merge_append(unreg, table_path.rstrip("/") + "_unregistered_devices", ["device_id"])
     return table.select(*ev.EMERGENCY_COLUMNS, "registered")
 
 

@@ -54,7 +54,7 @@ def train_difficulty_model(spark: SparkSession, data_dir: str, out_dir: str | No
     model = fit_difficulty_model(feats, ALL_FEATURES, "standard", k=3, max_iter=100, n_init=10, seed=42)
     save_model(spark, model, f"{out}/model")
     model = load_model(spark, f"{out}/model")
-    model.predict(feats).select("segment_id", "cluster", "distance").write.mode("overwrite").parquet(f"{out}/labelled")
+    model.predict(feats).select("segment_id", "cluster", "distance").write.parquet(f"{out}/labelled")
     rows = labelled_rows(feats, model).persist()
     try:
         sil = silhouettes(rows, [model.k])[0]
@@ -207,7 +207,7 @@ def score_feature_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     req = read_table(spark, data_dir, "score_requests").where(F.col("endpoint") == "features")
     out = sc.score_feature_requests(req, model).select(*sc.FEATURE_REQUEST_COLUMNS)
     dest = out_dir or new_output_dir(spark, "feature_scores")
-    out.write.mode("overwrite").parquet(dest)
+    out.write.parquet(dest)
     return spark.read.parquet(dest)
 
 
@@ -238,7 +238,7 @@ def _grid_search(spark: SparkSession, data_dir: str, grid, name: str, out_dir: s
               "features string, n_features int, silhouette double, calinski_harabasz double, "
               "davies_bouldin double, inertia double, is_best boolean")
     table = spark.createDataFrame([tuple(t[c] for c in TRIAL_COLUMNS) for t in trials], schema)
-    table.coalesce(1).write.mode("overwrite").parquet(f"{out}/trials")
+    table.coalesce(1).write.parquet(f"{out}/trials")
     best = [t for t in trials if t["is_best"]]
     if best:
         prob, cents = winners[best[0]["trial_ord"]]
@@ -247,7 +247,7 @@ def _grid_search(spark: SparkSession, data_dir: str, grid, name: str, out_dir: s
                                 {k: best[0][k] for k in ("n_clusters", "max_iter", "n_init", "algorithm", "features")})
         save_model(spark, model, f"{out}/model")
         model.predict(feature_table(spark, data_dir)).select("segment_id", "cluster", "distance") \
-            .write.mode("overwrite").parquet(f"{out}/labelled")
+            .write.parquet(f"{out}/labelled")
     _TRAINED[(spark.sparkContext.applicationId, f"{name}:" + data_dir)] = out
     return spark.read.parquet(f"{out}/trials").select(*TRIAL_COLUMNS)
 

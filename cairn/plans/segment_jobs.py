@@ -49,7 +49,7 @@ def segment_features_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or new_output_dir(spark, "segment_features")
     state = input_state(spark, data_dir)
-    segment_features_frame(spark, data_dir).write.mode("overwrite").parquet(out)
+    segment_features_frame(spark, data_dir).write.parquet(out)
     if out_dir is None:
         _STORED[state] = out
     return spark.read.parquet(out).select(*FEATURE_TABLE_COLUMNS)

@@ -97,7 +97,7 @@ def elevation_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out = out_dir or new_output_dir(spark, "enriched_points")
     tr.elevation_enrichment(_points(spark, data_dir), read_table(spark, data_dir, "elevation_cells")) \
-        .write.mode("overwrite").parquet(out)
+        .write.parquet(out)
     return spark.read.parquet(out).select("point_id", "elevation", "source")
 
 
@@ -105,14 +105,14 @@ def encode_trails_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Each track as one trail row with a JSON line geometry; written as CSV with a header."""
     t = geoms.encode_trails(_points(spark, data_dir))
     out = out_dir or new_output_dir(spark, "trails_csv")
-    t.write.mode("overwrite").option("header", True).option("escape", '"').csv(out)
+    t.write.option("header", True).option("escape", '"').csv(out)
     return t
 
 
 def decode_geoms_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Published JSON geometries as ordered vertices; unparseable ones are quarantined."""
     good, bad = geoms.decode_geoms(read_table(spark, data_dir, "trail_geoms"))
-    bad.write.mode("overwrite").parquet(quarantine_dir or new_output_dir(spark, "geom_quarantine"))
+    bad.write.parquet(quarantine_dir or new_output_dir(spark, "geom_quarantine"))
     return good
 
 
@@ -139,8 +139,8 @@ def gpx_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """
     pts, bad = gpx.gpx_points(read_table(spark, data_dir, "gpx_files"))
     out = out_dir or new_output_dir(spark, "gpx_import")
-    pts.write.mode("overwrite").parquet(f"{out}/points")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    pts.write.parquet(f"{out}/points")
+    bad.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/points")
 
 
@@ -163,7 +163,7 @@ def match_tracks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_routes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Published routes stitched from matched tracks; routes with unmatched parts listed aside."""
     r, missing = rt.build_routes(read_table(spark, data_dir, "route_plans"), _points(spark, data_dir))
-    missing.write.mode("overwrite").parquet(out_dir or new_output_dir(spark, "unmatched_routes"))
+    missing.write.parquet(out_dir or new_output_dir(spark, "unmatched_routes"))
     return r
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.text import strip_ws
@@ -55,10 +58,21 @@ def geojson_features(trails: DataFrame) -> DataFrame:
 
 
 def write_geojson(features: DataFrame, out_dir: str) -> None:
-    """Write one feature per line (`features/`) and one FeatureCollection document (`collection/`)."""
-    features.select("feature").write.mode("overwrite").text(f"{out_dir}/features")
-    doc = features.agg(F.concat(F.lit('{"type": "FeatureCollection", "features": ['),
-                                F.coalesce(F.concat_ws(", ", F.sort_array(F.collect_list(
-                                    F.struct("trail_id", "feature"))).getField("feature")), F.lit("")),
-                                F.lit("]}")).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(f"{out_dir}/collection")
+    """Write one feature per line (`features/`) and one FeatureCollection document (`collection/`).
+
+    The document's lines are sorted over many tasks: its part files, read in
+    the order of their names, make up the JSON text.
+    """
+    features.select("feature").write.text(f"{out_dir}/features")
+    keyed = features.select("trail_id", F.xxhash64("feature").alias("hash"), "feature")
+    copies = Window.partitionBy("trail_id", "hash").orderBy("feature")
+    place = ["trail_id", "hash", "copy"]
+    lines = keyed.withColumn("copy", F.row_number().over(copies))
+    first = lines.agg(F.min(F.struct(*place)).alias("first")).first()["first"] or [None] * len(place)
+    is_first = reduce(and_, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(place, first)])
+    body = lines.select(*place, F.lit(1).alias("part"),
+                        F.concat(F.when(is_first, "").otherwise(", "), "feature").alias("value"))
+    ends = features.sparkSession.createDataFrame(
+        [(0, '{"type": "FeatureCollection", "features": ['), (2, "]}")], "part int, value string")
+    (body.unionByName(ends, allowMissingColumns=True).orderBy("part", *place)
+     .select("value").write.text(f"{out_dir}/collection"))

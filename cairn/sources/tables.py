@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _D, _L, _I, _B = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(), T.BooleanType()
@@ -116,24 +117,28 @@ def merge_append(df: DataFrame, path: str, keys: list[str], partition_by: list[s
     """Insert rows of `df` whose key is not yet in the table at `path`; returns rows added.
 
     Rows with equal keys are copies, so insert-if-absent is an upsert and a
-    rerun, or an overlapping drop, adds nothing.  When the table is
-    partitioned, the partition columns are part of the join so only touched
-    partitions are read (dynamic partition pruning).
+    rerun, or an overlapping drop, adds nothing.  Of a partitioned table only
+    the partitions that `df` has rows for are read; equal keys must lie in
+    equal partitions.
     """
-    spark = df.sparkSession
-    existing = read_if_exists(spark, path)
-    new = df.dropDuplicates(keys)
-    if existing is not None:
-        on = keys + [c for c in (partition_by or []) if c not in keys]
-        new = new.join(existing.select(*on), on, "left_anti")
-    new = new.persist()
+    partition_by = partition_by or []
+    existing = read_if_exists(df.sparkSession, path)
+    batch = df.dropDuplicates(keys).persist()
     try:
+        new = batch
+        if existing is not None:
+            for column in partition_by:
+                touched = [r[0] for r in batch.select(column).distinct().collect()]
+                existing = existing.where(F.col(column).isin([v for v in touched if v is not None]))
+            on = keys + [c for c in partition_by if c not in keys]
+            new = batch.join(existing.select(*on), on, "left_anti").persist()
         n = new.count()
         if n or (existing is None and not partition_by):
             w = new.write.mode("append")
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.parquet(path)
+        new.unpersist()
         return n
     finally:
-        new.unpersist()
+        batch.unpersist()

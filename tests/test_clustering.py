@@ -94,10 +94,18 @@ def test_blocked_silhouette_equals_brute_force(spark):
     assert got[0] == pytest.approx(_silhouette_brute(x, lab), abs=1e-9)
     assert got[1] == pytest.approx(_silhouette_brute(x, lab2), abs=1e-9)
     one = df.selectExpr("_id", "x", "slice(lab, 1, 1) AS lab")
-    est, n = sampled_silhouette(one, [3], query_rows=60, ref_rows=1000)[0]
+    est, n = sampled_silhouette(one, [3], query_rows=60)[0]
     assert n > 0 and abs(est - got[0]) <= max(0.05, 0.1 * abs(got[0]))
 
 
+def test_sampled_silhouette_keeps_small_clusters(spark):
+    x = [[float(i % 50) / 50] for i in range(3000)] + [[1.5], [1.6]]
+    lab = np.array([0] * 3000 + [1] * 2)
+    df = spark.createDataFrame([(i, v, [int(c)]) for i, (v, c) in enumerate(zip(x, lab))], "_id long, x array<double>, lab array<int>")
+    est, n = sampled_silhouette(df, [2], query_rows=1000)[0]
+    assert 800 < n < 1200 and est == pytest.approx(_silhouette_brute(x, lab), abs=0.02)
+
+
 def test_silhouette_leaves_out_unlabelled_rows(spark):
     rng = np.random.default_rng(8)
     x = np.concatenate([rng.normal(0, 1, (40, 2)), rng.normal(6, 1, (40, 2))])

@@ -148,6 +148,17 @@ def test_geometry_round_trip_and_geojson(spark):
     assert feats[7]["properties"] == {"trail_id": 7, "name": "Trail"}
 
 
+def test_geojson_collection_reads_as_one_document(spark, tmp_path):
+    line = '[{"lat": 1, "lon": 2}, {"lat": 3, "lon": 4}]'
+    rows = [(i, f"trail {i}", line) for i in range(40)] + [(0, "trail 0", line), (None, None, line)]
+    for name, part in (("some", rows), ("none", [])):
+        trails = spark.createDataFrame(part, SCHEMAS["trail_geoms"])
+        geoms.write_geojson(geoms.geojson_features(trails), str(tmp_path / name))
+        text = "".join(f.read_text() for f in sorted((tmp_path / name / "collection").glob("part-*")))
+        found = [f["properties"]["trail_id"] for f in json.loads(text)["features"]]
+        assert found == sorted((r[0] for r in part), key=lambda i: -1 if i is None else i)
+
+
 def test_posts_near_trail_fallback(spark):
     pts = _pts(spark, [(1, "a", [(0.0, 0.0)]), (2, "b", [(5.0, 5.0)])])
     wp = spark.createDataFrame([(1, 0, "Pos 1", 0.001, 0.0), (2, 1, "pos2", 9.0, 9.0), (3, 2, "Camp", 0.0, 0.0)],
