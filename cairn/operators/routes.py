@@ -1,4 +1,4 @@
-"""Route building: find tracks from keywords, stitch routes, give wanted trails a track.
+"""Route building: find tracks from keywords, stitch routes, and measure them.
 
 Keyword matching is substring search.  Instead of testing every (plan, track)
 pair, track keys are cut into their substrings of the lengths the keywords
@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.text import name_key, name_key_nospace
-from cairn.operators.ordered import with_running
-from cairn.operators.trails import with_position
+from cairn.functions.geo import haversine_m
+from cairn.functions.text import name_key_nospace
+from cairn.operators.ordered import with_previous, with_running
+from cairn.operators.segments import SEQ_BUCKET
+from cairn.operators.trails import elevation_enrichment, substrings, with_position
 
 
 def track_names(points: DataFrame) -> DataFrame:
@@ -20,20 +22,6 @@ def track_names(points: DataFrame) -> DataFrame:
     return points.groupBy("track_id").agg(F.min("track").alias("track"))
 
 
-def _substrings(tracks: DataFrame, key: str, lengths: list[int]) -> DataFrame:
-    """(track_id, sub) for every substring of `key` with one of the given lengths."""
-    parts = []
-    for n in sorted(set(lengths)):
-        starts = F.sequence(F.lit(1), F.greatest(F.length(key) - F.lit(n) + 1, F.lit(0)))
-        parts.append(tracks.select("track_id", F.explode(
-            F.filter(F.transform(starts, lambda i: F.substring(F.col(key), i, n)),
-                     lambda s: F.length(s) == n)).alias("sub")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
 def plan_words(plans: DataFrame) -> DataFrame:
     """plan_id and its keyword list: lower-cased, split on white space."""
     words = F.filter(F.split(F.regexp_replace(F.lower("keywords"), r"^\s+|\s+$", ""), r"\s+"),
@@ -55,7 +43,7 @@ def match_tracks(plans: DataFrame, points: DataFrame) -> DataFrame:
                       F.posexplode("words").alias("wpos", "word"))
     lengths = [r[0] for r in words.select(F.length("word")).distinct().collect()]
     if lengths:
-        subs = _substrings(tracks, "key", lengths)
+        subs = substrings(tracks, "key", lengths, ["track_id"])
         hits = words.join(subs, words["word"] == subs["sub"]).select("plan_id", "n_words", "wpos", "track_id")
         cand = (hits.groupBy("plan_id", "track_id", "n_words").agg(F.count_distinct("wpos").alias("_m"))
                 .where(F.col("_m") == F.col("n_words")).select("plan_id", "track_id"))
@@ -98,44 +86,16 @@ def build_routes(plans: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFr
     return out, missing
 
 
-def assign_tracks(points: DataFrame, wanted: list[str]) -> DataFrame:
-    """Give each wanted name, in list order, its own unused track.
+def route_profiles(plans: DataFrame, points: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(route vertices with filled-in elevations and metres from the route's start, routes left out).
 
-    First choice: a track whose key (stripped, lower-cased name) contains the
-    name; then one whose key starts with the name's first four letters; then
-    the first free track; each tier by lowest track_id.  Only the best
-    len(wanted) candidates per name and tier can be needed, so just those
-    reach the sequential assignment.
+    Steps are summed as decimals, which add up to the same total in any order, so `cum_m` never falls.
     """
-    spark = points.sparkSession
-    m = len(wanted)
-    tracks = track_names(points).select("track_id", name_key("track").alias("key"))
-    names = spark.createDataFrame([(i, w.strip().lower()) for i, w in enumerate(wanted)], "wanted_ord int, wanted string")
-    named = tracks.where(F.col("key").isNotNull())
-    lengths = [len(w.strip().lower()) for w in wanted if w.strip()]
-    subs = _substrings(named, "key", lengths) if lengths else None
-    tiers = []
-    if subs is not None:
-        tiers.append(names.join(subs, names["wanted"] == subs["sub"]).select(
-            "wanted_ord", "wanted", "track_id", F.lit(1).alias("tier")).distinct())
-    pref = named.select("track_id", F.substring("key", 1, 4).alias("_p"))
-    tiers.append(names.join(pref, F.substring(names["wanted"], 1, 4) == pref["_p"]).select(
-        "wanted_ord", "wanted", "track_id", F.lit(2).alias("tier")))
-    # Tier 3 ("first free track") needs only the m smallest track ids.
-    first_ids = [r.track_id for r in tracks.select("track_id").orderBy("track_id").limit(m).collect()]
-    cand = tiers[0]
-    for t in tiers[1:]:
-        cand = cand.unionByName(t)
-    rank = F.row_number().over(Window.partitionBy("wanted_ord", "tier").orderBy("track_id"))
-    cand = cand.withColumn("_r", rank).where(F.col("_r") <= m).drop("_r")
-    rows = [(r.wanted_ord, r.tier, r.track_id) for r in cand.collect()]
-    rows += [(i, 3, t) for i in range(m) for t in first_ids]
-    rows.sort()
-    used: set[int] = set()
-    out = []
-    for i, w in enumerate(wanted):
-        pick = next(((t, tier) for o, tier, t in rows if o == i and t not in used), None)
-        if pick:
-            used.add(pick[0])
-        out.append((i, w, pick[0] if pick else None, pick[1] if pick else None))
-    return spark.createDataFrame(out, "wanted_ord int, wanted string, track_id bigint, tier int")
+    vertices, missing = build_routes(plans, elevation_enrichment(points, cells))
+    vertices = vertices.withColumn("_b", F.floor(F.col("route_seq") / SEQ_BUCKET))
+    steps = with_previous(vertices, ["route"], ["route_seq"], "_b", ["lat", "lon"])
+    step = (F.when(F.col("prev").isNull(), 0.0).otherwise(haversine_m(F.col("prev.lat"), F.col("prev.lon"), "lat", "lon"))
+            .cast("decimal(28,12)"))
+    run = with_running(steps, ["route"], ["route_seq"], "_b", {"cum_m": ("sum", step)})
+    return run.select("route", "route_seq", "point_id", "lat", "lon", "elevation",
+                      F.col("cum_m").cast("double").alias("cum_m")), missing

@@ -9,6 +9,8 @@ from cairn.functions.text import name_key
 from cairn.operators.events import BUCKET_SECONDS, time_bucket
 from cairn.operators.features import ping_reports
 from cairn.operators.ordered import with_running
+from cairn.operators.segments import trail_summary
+from cairn.operators.trails import trail_keys
 
 # Walking-speed multipliers by weather condition (English and Indonesian names).
 SPEED_FACTORS = {
@@ -84,3 +86,19 @@ def expected_progress(pings: DataFrame, devices: DataFrame, weather: DataFrame,
                      {"_walked": ("sum", F.col("speed_m_s") * F.col("factor") * F.lit(60.0))})
     return r.select("device_id", "timestamp", "factor",
                     (F.col("start_dist_m") + F.col("_walked")).alias("expected_m"))
+
+
+def expected_arrivals(pings: DataFrame, devices: DataFrame, weather: DataFrame, points: DataFrame) -> DataFrame:
+    """When each hiker's expected progress first covers the whole registered trail.
+
+    The trail is the lowest track_id whose key equals the registration. `arrived_at` is null for a hiker who has
+    not got that far, has sent no report, or registered for an unknown trail.
+    """
+    trails = (trail_keys(points).groupBy("trail_key").agg(F.min("track_id").alias("track_id"))
+              .join(trail_summary(points).select("track_id", "length_m"), "track_id"))
+    hikers = (devices.where(F.col("speed_m_s") > 0).select("device_id", "trail")
+              .join(trails, F.col("trail") == F.col("trail_key"), "left").select("device_id", "track_id", "length_m"))
+    progress = expected_progress(pings, devices, weather).join(hikers.select("device_id", "length_m"), "device_id")
+    arrived = (progress.where(F.col("expected_m") >= F.col("length_m"))
+               .groupBy("device_id").agg(F.min("timestamp").alias("arrived_at")))
+    return hikers.join(arrived, "device_id", "left").select("device_id", "track_id", "length_m", "arrived_at")

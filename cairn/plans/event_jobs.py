@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cairn.functions.text import name_key
 from cairn.operators import events as ev
 from cairn.operators.features import distinct_emergencies, ping_reports
-from cairn.operators.weather import attach_weather, expected_progress
-from cairn.sources.tables import merge_append, new_output_dir, read_table
+from cairn.operators.weather import attach_weather, expected_arrivals, expected_progress
+from cairn.sources.tables import merge_append, new_output_dir, read_table, stored
 
 PING_TABLE_COLUMNS = ["device_id", "timestamp", "track_id", "longitude", "latitude", "battery_level",
                       "emergency_status", "condition", "off_track", "received_at", "date"]
@@ -19,9 +19,9 @@ def offtrack_alerts(spark: SparkSession, data_dir: str, alert_table: str | None
     """Off-track alerts: triggered at the third consecutive off-track report, resolved at the next on-track one.
 
     New alert rows are appended to the alert event table (keyed by alert_id and
-    status, so a rerun appends nothing); the computed rows are returned.
+    status, so a rerun appends nothing); the rows of this input are returned.
     """
-    alerts = ev.offtrack_alerts(read_table(spark, data_dir, "pings")).select(*ev.ALERT_COLUMNS)
+    alerts = stored(ev.offtrack_alerts(read_table(spark, data_dir, "pings")).select(*ev.ALERT_COLUMNS), "alerts")
     merge_append(alerts, alert_table or new_output_dir(spark, "alert_events"), ["alert_id", "status"])
     return alerts
 
@@ -32,7 +32,7 @@ def stuck_events(spark: SparkSession, data_dir: str, emergency_table: str | None
     Events are appended to the emergency table on emergency_id.
     """
     out = ev.stuck_events(read_table(spark, data_dir, "pings"), read_table(spark, data_dir, "waypoints"))
-    out = out.select(*ev.EMERGENCY_COLUMNS)
+    out = stored(out.select(*ev.EMERGENCY_COLUMNS), "stuck_events")
     merge_append(out, emergency_table or new_output_dir(spark, "emergency_events"), ["emergency_id"])
     return out
 
@@ -55,6 +55,11 @@ def expected_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "weather"))
 
 
+def expected_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When every hiker should reach the end of the registered trail."""
+    return expected_arrivals(*[read_table(spark, data_dir, t) for t in ("pings", "devices", "weather", "track_points")])
+
+
 def ping_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings per device and in total: stored rows, distinct reports and devices."""
     return ev.ping_counts(read_table(spark, data_dir, "pings")).select(

@@ -8,8 +8,10 @@ session (training is seeded, so a rerun would give the same model).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,20 @@ from pyspark.sql import functions as F
 
 from cairn.operators import kmeans as km
 from cairn.operators import scoring as sc
+from cairn.operators.features import event_counts, features_from_counts, ping_reports, snapped_events
 from cairn.operators.model import (DifficultyModel, fit_difficulty_model, labelled_rows, load_model,
                                    save_model)
 from cairn.operators.quality import cluster_scores, sampled_silhouette, silhouettes
 from cairn.operators.scaling import ALL_FEATURES, complete_rows, fit_scalers, scaled
+from cairn.operators.segments import build_segments
 from cairn.plans.segment_jobs import input_state, segment_features_job, stored_features_path
-from cairn.sources.tables import merge_append, new_output_dir, read_table, shared_dir
+from cairn.sources.tables import merge_append, new_output_dir, read_table, shared_dir, stored
+
+CLUSTERS = 3
+RESTARTS = 10
+METRICS = ("silhouette", "calinski_harabasz", "davies_bouldin")
+# Days whose models may be trained at the same time.
+DAILY_JOBS = 4
 
 _TRAINED: dict[tuple[str, str], str] = {}
 
@@ -42,36 +52,84 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _fit_and_rate(spark: SparkSession, feats: DataFrame, out: str, max_iter: int) -> dict[str, float | None]:
+    """Fit the difficulty model, write its bundle and the labelled segments under `out`, and rate the clustering."""
+    save_model(spark, fit_difficulty_model(feats, ALL_FEATURES, "standard", k=CLUSTERS, max_iter=max_iter, n_init=RESTARTS, seed=42),
+               f"{out}/model")
+    model = load_model(spark, f"{out}/model")
+    model.predict(feats).select("segment_id", "cluster", "distance").write.parquet(f"{out}/labelled")
+    rows = labelled_rows(feats, model).persist()
+    try:
+        return {"silhouette": silhouettes(rows, [model.k])[0], **cluster_scores(rows, [model.k])[0]}
+    finally:
+        rows.unpersist()
+
+
+def _log_runs(spark: SparkSession, data_dir: str, max_iter: int, ratings: list[dict[str, float | None] | None]) -> None:
+    """Append training runs to the runs table of the shared folder; a run without ratings has failed."""
+    rows = [(uuid.uuid4().hex, data_dir, "standard", ",".join(ALL_FEATURES), CLUSTERS, max_iter, RESTARTS,
+             *[r and r[m] for m in METRICS], "ok" if r else "failed") for r in ratings]
+    runs = spark.createDataFrame(rows, "run_id string, data_dir string, scaler string, features string, k int, max_iter int, "
+                                       "n_init int, silhouette double, calinski_harabasz double, davies_bouldin double, status string")
+    merge_append(runs, os.path.join(shared_dir(spark), "cairn-runs"), ["run_id"])
+
+
 def train_difficulty_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standardise six features, k-means with k = 3, label every segment, save model and metrics.
 
     Writes `labelled/` (segment_id, cluster, distance), `model/` (the bundle)
     and appends silhouette, Calinski-Harabasz and Davies-Bouldin to the
-    `runs` table in the shared folder.  Returns the labelled table.
+    `runs` table in the shared folder, where a run that raises an error is
+    marked as failed.  Returns the labelled table.
     """
     out = out_dir or new_output_dir(spark, "difficulty_model")
-    feats = feature_table(spark, data_dir)
-    model = fit_difficulty_model(feats, ALL_FEATURES, "standard", k=3, max_iter=100, n_init=10, seed=42)
-    save_model(spark, model, f"{out}/model")
-    model = load_model(spark, f"{out}/model")
-    model.predict(feats).select("segment_id", "cluster", "distance").write.parquet(f"{out}/labelled")
-    rows = labelled_rows(feats, model).persist()
+    ratings = None
     try:
-        sil = silhouettes(rows, [model.k])[0]
-        q = cluster_scores(rows, [model.k])[0]
+        ratings = _fit_and_rate(spark, feature_table(spark, data_dir), out, 100)
     finally:
-        rows.unpersist()
-    run = spark.createDataFrame(
-        [(uuid.uuid4().hex, data_dir, model.scaler, ",".join(model.features), model.k,
-          int(model.params["max_iter"]), int(model.params["n_init"]), sil, q["calinski_harabasz"],
-          q["davies_bouldin"], "ok")],
-        "run_id string, data_dir string, scaler string, features string, k int, max_iter int, n_init int, "
-        "silhouette double, calinski_harabasz double, davies_bouldin double, status string")
-    merge_append(run, os.path.join(shared_dir(spark), "cairn-runs"), ["run_id"])
+        _log_runs(spark, data_dir, 100, [ratings])
     _TRAINED[input_state(spark, data_dir)] = out
     return spark.read.parquet(f"{out}/labelled").select("segment_id", "cluster", "distance")
 
 
+def daily_training_runs(spark: SparkSession, data_dir: str, first: str = "2025-11-09", last: str = "2025-11-26",
+                        out_dir: str | None = None) -> DataFrame:
+    """Train the difficulty model on each day's pings and emergencies and rate every run.
+
+    All events are snapped once and counted per segment and day.  A day without reports, or with too few different
+    segments for three clusters, gives a failed run.  Writes the bundle of every other day under `date=<day>/`.
+    """
+    out = out_dir or new_output_dir(spark, "daily_training")
+    points, pings, emergencies = (read_table(spark, data_dir, t) for t in ("track_points", "pings", "emergencies"))
+    day = F.to_date("timestamp").alias("day")
+    segments = stored(build_segments(points), "segments")
+    counts = stored(event_counts(snapped_events(segments, pings, emergencies).withColumn("day", day), ["segment_id", "day"]),
+                    "daily_counts")
+    start = dt.date.fromisoformat(first)
+    days = [start + dt.timedelta(days=i) for i in range((dt.date.fromisoformat(last) - start).days + 1)]
+    reports = {r.day: r["count"] for r in
+               ping_reports(pings).select(day).where(F.col("day").isin(days)).groupBy("day").count().collect()}
+
+    def run(date: dt.date):
+        feats = features_from_counts(segments, counts.where(F.col("day") == date).drop("day")).persist()
+        try:
+            fitted = complete_rows(feats)
+            n_fitted = fitted.count()
+            ok = (reports.get(date, 0) > 0 and n_fitted > CLUSTERS
+                  and fitted.select(*ALL_FEATURES).distinct().limit(CLUSTERS).count() == CLUSTERS)
+            return n_fitted, _fit_and_rate(spark, feats, f"{out}/date={date}", 300) if ok else None
+        finally:
+            feats.unpersist()
+
+    with ThreadPoolExecutor(DAILY_JOBS) as pool:
+        results = list(pool.map(run, days))
+    _log_runs(spark, data_dir, 300, [ratings for _, ratings in results])
+    rows = [(d, "ok" if r else "failed", reports.get(d, 0), n, *[r and r[m] for m in METRICS])
+            for d, (n, r) in zip(days, results)]
+    return spark.createDataFrame(rows, "day date, status string, n_reports bigint, n_fitted bigint, silhouette double, "
+                                       "calinski_harabasz double, davies_bouldin double")
+
+
 def trained(spark: SparkSession, data_dir: str) -> str:
     """Output folder of the model trained on `data_dir` in this session (training it if needed)."""
     key = input_state(spark, data_dir)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import features as feat
 from cairn.operators.segments import build_segments
-from cairn.sources.tables import files_state, new_output_dir, read_table
+from cairn.plans.event_jobs import ingest_pings
+from cairn.sources.csv_drops import read_csv_drops
+from cairn.sources.tables import files_state, new_output_dir, read_table, stored
 
 FEATURE_TABLE_COLUMNS = ["segment_id", "track_id", "lat", "lon", "length_m", "slope", "curvature",
                          "density", "offtrack_rate", "stuck_rate", "sos_rate"]
@@ -83,19 +86,53 @@ def emergency_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.emergency_rates(build_segments(pts), pings, emerg)
 
 
-def segment_features_for_day(spark: SparkSession, data_dir: str, day: str = "2025-11-12",
-                             pings_table: str | None = None) -> DataFrame:
+def segment_features_from_table(spark: SparkSession, data_dir: str,
+                                days: Sequence[str] = ("2025-11-11", "2025-11-12", "2025-11-13"),
+                                pings_table: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Feature table of chosen days, from the date-partitioned report table that the ping load fills.
+
+    Only the partitions of those days are read.  Without `pings_table`, all pings are loaded into a new one first.
+    """
+    pts, _, emerg = _inputs(spark, data_dir)
+    if pings_table is None:
+        pings_table = new_output_dir(spark, "pings_clean")
+        ingest_pings(spark, data_dir, pings_table)
+    dates = [dt.date.fromisoformat(d) for d in days]
+    table = feat.segment_features(pts, spark.read.parquet(pings_table).where(F.col("date").isin(dates)),
+                                  emerg.where(F.to_date("timestamp").isin(dates)))
+    return stored(table, "segment_features") if out_dir is None else _written(table, out_dir)
+
+
+def _written(table: DataFrame, out_dir: str) -> DataFrame:
+    table.write.parquet(out_dir)
+    return table.sparkSession.read.parquet(out_dir)
+
+
+def segment_features_from_drops(spark: SparkSession, drops_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feature table, with track names, from CSV drops in `drops_dir`/track_points, /pings and /emergencies.
+
+    Headers may differ between files.  Writes `features/` and, as `skipped/`, the names of files that could not be read.
+    """
+    out = out_dir or new_output_dir(spark, "segment_features_from_drops")
+    tables, skipped = {}, []
+    for name in ("track_points", "pings", "emergencies"):
+        tables[name], bad = read_csv_drops(spark, f"{drops_dir}/{name}/*.csv", name)
+        skipped += bad
+    spark.createDataFrame([(f,) for f in skipped], "file string").write.parquet(f"{out}/skipped")
+    pts = tables["track_points"]
+    names = pts.select(F.col("point_id").alias("segment_id"), F.when(F.col("track") != "", F.col("track")).alias("track"))
+    table = feat.segment_features(pts, tables["pings"], tables["emergencies"]).join(names, "segment_id")
+    return _written(table.select("segment_id", "track_id", "track", *FEATURE_TABLE_COLUMNS[2:]), f"{out}/features")
+
+
+def segment_features_for_day(spark: SparkSession, data_dir: str, day: str = "2025-11-12") -> DataFrame:
     """Feature table built from one calendar day's pings and emergencies only.
 
-    With `pings_table`, a date-partitioned report table (as written by the ping
-    load), only that day's partition is read.  Otherwise the timestamp range is
-    pushed down to the Parquet scan.
+    The timestamp range is pushed down to the Parquet scan.
     """
     pts, pings, emerg = _inputs(spark, data_dir)
     start = dt.date.fromisoformat(day)
     lo, hi = (F.lit(f"{d} 00:00:00").cast("timestamp_ntz") for d in (start, start + dt.timedelta(days=1)))
-    if pings_table:
-        pings = spark.read.parquet(pings_table).where(F.col("date") == F.lit(start))
     in_day = (F.col("timestamp") >= lo) & (F.col("timestamp") < hi)
     return feat.segment_features(pts, pings.where(in_day), emerg.where(in_day)).select(*FEATURE_TABLE_COLUMNS)
 

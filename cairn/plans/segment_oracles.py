@@ -124,3 +124,29 @@ SELECT g.segment_id, CAST(coalesce(t.density, 0) AS BIGINT) AS density,
        CASE WHEN coalesce(t.density, 0) > 0 THEN t.n_stuck / t.density ELSE 0.0 END AS stuck_rate,
        CASE WHEN coalesce(t.density, 0) > 0 THEN t.n_sos / t.density ELSE 0.0 END AS sos_rate
 FROM segments g LEFT JOIN stats t USING (segment_id)""")
+
+_DAYS = "WHERE CAST(timestamp AS DATE) BETWEEN DATE '2025-11-11' AND DATE '2025-11-13'"
+SEGMENT_FEATURES_FROM_TABLE_SQL = _features(_DAYS)
+
+SEGMENT_FEATURES_WITH_NAMES_SQL = f"""SELECT segment_id, f.track_id, nullif(track, '') AS track,
+       f.* EXCLUDE (segment_id, track_id)
+FROM ({SEGMENT_FEATURES_SQL}) f JOIN track_points ON point_id = segment_id"""
+
+TRAIL_SAFETY_REPORT_SQL = ("WITH" + SEGMENTS_CTE + "," + _REPORTS_CTE.format(where="") + ","
+                           + _EMERG_CTE.format(where="") + "," + _EVENTS_CTE + """,
+traffic AS (
+  SELECT track_id, count(*) FILTER (WHERE is_ping) AS density, avg(CASE WHEN is_ping THEN off_track::INT END) AS off,
+         count(*) FILTER (WHERE NOT is_ping AND emergency_type = 'Stuck') AS n_stuck,
+         count(*) FILTER (WHERE NOT is_ping AND emergency_type = 'SOS') AS n_sos
+  FROM snapped JOIN segments USING (segment_id) GROUP BY track_id),
+shape AS (SELECT track_id, sum(length_m) AS length_m, sum(least(curvature, 2 * pi() - curvature)) AS turn_rad
+          FROM segments GROUP BY track_id),
+rises AS (SELECT track_id, elevation - lag(elevation) OVER (PARTITION BY track_id ORDER BY seq, point_id) AS d
+          FROM track_points WHERE elevation IS NOT NULL AND NOT isnan(elevation)),
+climb AS (SELECT track_id, sum(greatest(d, 0)) FILTER (WHERE d IS NOT NULL) AS ascent_m,
+                 sum(greatest(-d, 0)) FILTER (WHERE d IS NOT NULL) AS descent_m FROM rises GROUP BY track_id)
+SELECT t.track_id, coalesce(length_m, 0.0) AS length_m, ascent_m, descent_m, coalesce(turn_rad, 0.0) AS turn_rad,
+       coalesce(density, 0) AS density, coalesce(off, 0.0) AS offtrack_rate,
+       coalesce(n_stuck, 0) AS n_stuck, coalesce(n_sos, 0) AS n_sos
+FROM (SELECT DISTINCT track_id FROM track_points) t LEFT JOIN shape USING (track_id)
+LEFT JOIN traffic USING (track_id) LEFT JOIN climb USING (track_id)""")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.text import name_key
 from cairn.operators import routes as rt
 from cairn.operators import trails as tr
 from cairn.operators.features import located, ping_reports, snap_pings
 from cairn.operators.profile import profile
+from cairn.operators.reports import trail_safety_report
 from cairn.operators.segments import build_segments, cumulative_distance, trail_summary
 from cairn.operators.waypoints import tag_waypoints
 from cairn.sources import geoms, gpx
@@ -167,17 +167,21 @@ def build_routes_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return r
 
 
-def assign_tracks_job(spark: SparkSession, data_dir: str, wanted: list[str] | None = None) -> DataFrame:
-    """Each wanted trail name gets its own unused track.
+def route_profiles_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every planned route as one line with elevations and metres from its start.
 
-    By default the wanted names are the distinct third words of the track
-    names (the part that tells trails of one mountain apart), in sorted order.
+    Writes `profiles/`, the routes as GeoJSON (`geojson/`) and those with an unmatched part (`unmatched/`).
     """
-    pts = _points(spark, data_dir)
-    if wanted is None:
-        third = F.try_element_at(F.split(name_key("track"), r"\s+"), F.lit(3))
-        wanted = [r[0] for r in pts.select(third.alias("w")).where(F.col("w").isNotNull())
-                  .distinct().orderBy("w").collect()]
-    return rt.assign_tracks(pts, wanted)
-
-
+    out = out_dir or new_output_dir(spark, "route_profiles")
+    profiles, missing = rt.route_profiles(read_table(spark, data_dir, "route_plans"), _points(spark, data_dir),
+                                          read_table(spark, data_dir, "elevation_cells"))
+    missing.write.parquet(f"{out}/unmatched")
+    profiles.write.parquet(f"{out}/profiles")
+    profiles = spark.read.parquet(f"{out}/profiles")
+    geoms.write_geojson(geoms.route_features(profiles), f"{out}/geojson", "route")
+    return profiles
+
+
+def trail_safety_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, climb, turning, traffic and emergencies of every trail."""
+    return trail_safety_report(*[read_table(spark, data_dir, t) for t in ("track_points", "pings", "emergencies")])

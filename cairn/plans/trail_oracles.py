@@ -6,7 +6,7 @@ test-sized tables and checks the banded and cell-based plans of the jobs.
 
 from __future__ import annotations
 
-from cairn.plans.event_oracles import haversine, key
+from cairn.plans.event_oracles import EXPECTED_PROGRESS_SQL, haversine, key
 from cairn.sources.tables import SCHEMAS
 
 CUM_CTE = f"""lagged AS (
@@ -181,3 +181,33 @@ def _profile_sql() -> str:
 
 
 PROFILE_TABLES_SQL = _profile_sql()
+
+EXPECTED_ARRIVALS_SQL = f"""WITH progress AS ({EXPECTED_PROGRESS_SQL}),
+lengths AS ({TRAIL_SUMMARY_SQL}),
+names AS (SELECT track_id, replace({key('min(track)')}, ' ', '_') AS trail FROM track_points GROUP BY track_id),
+trails AS (SELECT trail, min(track_id) AS track_id FROM names GROUP BY trail)
+SELECT d.device_id, t.track_id, any_value(length_m) AS length_m,
+       min(timestamp) FILTER (WHERE expected_m >= length_m) AS arrived_at
+FROM devices d LEFT JOIN trails t USING (trail) LEFT JOIN lengths l ON l.track_id = t.track_id
+LEFT JOIN progress p ON p.device_id = d.device_id
+WHERE d.speed_m_s > 0 GROUP BY d.device_id, t.track_id"""
+
+ROUTE_PROFILES_SQL = f"""WITH names AS (
+  SELECT track_id, lower(regexp_replace(min(track), '\\s+', '', 'g')) AS k FROM track_points GROUP BY track_id),
+words AS (SELECT *, string_split_regex(trim(lower(keywords)), '\\s+') AS w FROM route_plans),
+matched AS (
+  SELECT route, part_ord, plan_id, reversed, (
+    SELECT arg_min(track_id, (CASE WHEN k LIKE '%' || array_to_string(w, '%') || '%' THEN 1 ELSE 2 END, track_id))
+    FROM names WHERE k IS NOT NULL AND len(list_filter(w, lambda x: NOT contains(k, x))) = 0) AS track_id
+  FROM words),
+filled AS (SELECT p.*, e.elevation AS el FROM track_points p JOIN ({ELEVATION_ENRICHMENT_SQL}) e USING (point_id)),
+line AS (
+  SELECT route, point_id, lat, lon, el AS elevation,
+         row_number() OVER (PARTITION BY route ORDER BY part_ord, plan_id, CASE WHEN reversed THEN -seq ELSE seq END) - 1 AS route_seq
+  FROM matched JOIN filled USING (track_id)
+  WHERE route NOT IN (SELECT route FROM matched WHERE track_id IS NULL)),
+steps AS (SELECT *, lag(lat) OVER r AS plat, lag(lon) OVER r AS plon FROM line WINDOW r AS (PARTITION BY route ORDER BY route_seq))
+SELECT route, route_seq, point_id, lat, lon, elevation,
+       sum(CASE WHEN plat IS NULL THEN 0.0 ELSE {haversine('plat', 'plon', 'lat', 'lon')} END)
+         OVER (PARTITION BY route ORDER BY route_seq ROWS UNBOUNDED PRECEDING) AS cum_m
+FROM steps"""

@@ -6,12 +6,15 @@ scanned once with its own header, columns are renamed and typed, and the
 groups are stacked by column name with missing columns as null.  Spark binds
 CSV columns by position, so mixing headers in one scan would misalign them.
 
-Trail points have no sequence column: their order is the row order of the
-file, so those files are read whole and numbered line by line.
+Trail points may come without a sequence column: their order is then the row
+order of the file.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +35,7 @@ def _files(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def _header(spark: SparkSession, path: str) -> str | None:
+    """The first line of a file; None when it has none or cannot be read."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,10 +45,32 @@ def _header(spark: SparkSession, path: str) -> str | None:
             return reader.readLine()
         finally:
             reader.close()
-    except Exception:  # an unreadable file is left out, as Spark's ignoreCorruptFiles would
+    except Py4JJavaError:
         return None
 
 
+def _scans(spark: SparkSession, pattern: str) -> tuple[list[DataFrame], list[str]]:
+    """One scan of text columns, named by their header, per distinct header; and the files without a readable header.
+
+    Quoted fields may hold line breaks, so every file is read from its start by one task, row by row.
+    """
+    groups: dict[str, list[str]] = {}
+    skipped = []
+    for path in _files(spark, pattern):
+        header = (_header(spark, path) or "").strip().lstrip("\ufeff")
+        if header:
+            groups.setdefault(header, []).append(path)
+        else:
+            skipped.append(path)
+    scans = []
+    for header, paths in groups.items():
+        names = [n.strip().strip('"') for n in header.split(",")]
+        raw = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        scans.append(spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+                     .option("mode", "PERMISSIVE").schema(raw).csv(paths))
+    return scans, skipped
+
+
 def _typed(c: Column, t: T.DataType) -> Column:
     v = F.trim(c)
     if isinstance(t, T.BooleanType):
@@ -72,63 +98,36 @@ def conform(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_drops(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
-    """All CSV files matching `pattern` as one typed table of `kind` (pings, emergencies, ...).
+def read_csv_drops(spark: SparkSession, pattern: str, kind: str) -> tuple[DataFrame, list[str]]:
+    """All CSV files matching `pattern` as one typed table of `kind` (pings, emergencies, ...), and the files skipped.
 
     No matching file gives an empty table with the declared schema.
     """
-    groups: dict[str, list[str]] = {}
-    for path in _files(spark, pattern):
-        h = _header(spark, path)
-        if h:
-            groups.setdefault(h.strip().lstrip("﻿"), []).append(path)
-    parts = []
-    for header, paths in groups.items():
-        names = [n.strip().strip('"') for n in header.split(",")]
-        raw = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-        d = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-             .option("ignoreCorruptFiles", True).schema(raw).csv(paths))
-        d = d.toDF(*names)
-        parts.append(conform(d, kind))
-    if not parts:
-        return spark.createDataFrame([], SCHEMAS[kind])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    scans, skipped = _scans(spark, pattern)
+    return reduce(DataFrame.unionByName, [conform(d, kind) for d in scans], spark.createDataFrame([], SCHEMAS[kind])), skipped
 
 
 def read_trail_points_csv(spark: SparkSession, pattern: str) -> DataFrame:
     """Trail points (track, lat, lon, elevation) with track_id per file and track, seq from row order.
 
-    Each file is read whole and its lines numbered, so the order of the file
-    is kept exactly; point_id numbers the rows of all files together (files
-    in name order), track_id is the position of the track's first row.
+    point_id numbers the rows of all files together, files in name order, and
+    track_id is the point_id of the track's first row.  One task reads a file
+    from start to end, so the ids that Spark gives its rows count up one by one.
     """
-    files = spark.read.text(pattern, wholetext=True).select(F.input_file_name().alias("file"), "value")
-    lines = files.select("file", F.posexplode(F.split("value", r"\r?\n")).alias("line_no", "line"))
-    lines = lines.where(F.trim("line") != "")
-    header = lines.where(F.col("line_no") == 0).select("file", F.col("line").alias("header"))
-    body = lines.where(F.col("line_no") > 0).join(header, "file")
-    parsed = body.select("file", "line_no", "header",
-                         F.from_csv("line", "c0 string, c1 string, c2 string, c3 string", {"escape": '"'}).alias("v"))
-    names = F.transform(F.split(F.lower(F.trim("header")), ","), lambda n: F.trim(F.regexp_replace(n, '"', "")))
-    val = {c: F.coalesce(*[F.when(F.get(names, i) == c, F.col("v")[f"c{i}"]) for i in range(4)])
-           for c in TRAIL_POINT_COLUMNS}
-    pts = parsed.select("file", "line_no", val["track"].alias("track"),
-                        F.trim(val["lat"]).try_cast("double").alias("lat"),
-                        F.trim(val["lon"]).try_cast("double").alias("lon"),
-                        F.nanvl(F.trim(val["elevation"]).try_cast("double"), F.lit(None).cast("double"))
-                        .alias("elevation"))
-    # Global row numbers: files in name order (one row per file is ordered), lines in file order.
-    counts = pts.groupBy("file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("file", F.coalesce(F.sum("_n").over(
-        Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    pts = pts.join(offsets, "file")
-    pts = pts.withColumn("point_id", (F.col("_off") + F.row_number().over(
-        Window.partitionBy("file").orderBy("line_no")) - 1).cast("long"))
+    text = ", ".join(f"{c} string" for c in ["file", *TRAIL_POINT_COLUMNS])
+    rows = spark.createDataFrame([], f"at long, {text}")
+    for d in _scans(spark, pattern)[0]:
+        lower = {c.lower(): c for c in d.columns}
+        rows = rows.unionByName(d.select(
+            F.monotonically_increasing_id().alias("at"), F.input_file_name().alias("file"),
+            *[(F.col(f"`{lower[c]}`") if c in lower else F.lit(None).cast("string")).alias(c) for c in TRAIL_POINT_COLUMNS]))
+    files = rows.groupBy("file").agg(F.min("at").alias("_first"), F.count("*").alias("_n"))
+    files = files.select("file", "_first", (F.sum("_n").over(Window.orderBy("file")) - F.col("_n")).alias("_before"))
+    number = lambda c: F.nanvl(F.trim(c).try_cast("double"), F.lit(None).cast("double")).alias(c)
+    pts = rows.join(files, "file").select(
+        "file", (F.col("at") - F.col("_first") + F.col("_before")).alias("point_id"), "track",
+        *[number(c) for c in ("lat", "lon", "elevation")])
     # Rows sharing a name in one file form a track; its id is its first row's point_id.
-    trk = Window.partitionBy("file", "track").orderBy("point_id")
-    pts = pts.withColumn("track_id", F.min("point_id").over(trk.rowsBetween(Window.unboundedPreceding, 0)))
-    pts = pts.withColumn("seq", (F.row_number().over(trk) - 1).cast("int"))
-    return pts.select("point_id", "track_id", "track", "seq", "lat", "lon", "elevation")
+    track = Window.partitionBy("file", "track").orderBy("point_id")
+    return pts.select("point_id", F.first("point_id").over(track).alias("track_id"), "track",
+                      (F.row_number().over(track) - 1).cast("int").alias("seq"), "lat", "lon", "elevation")

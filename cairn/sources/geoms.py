@@ -57,16 +57,26 @@ def geojson_features(trails: DataFrame) -> DataFrame:
     return d.select("trail_id", F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
 
 
-def write_geojson(features: DataFrame, out_dir: str) -> None:
+def route_features(vertices: DataFrame) -> DataFrame:
+    """route and a GeoJSON LineString Feature (longitude first) per route of (route, route_seq, lat, lon)."""
+    line = F.array_sort(F.collect_list(F.struct("route_seq", "lon", "lat")))
+    feature = F.struct(
+        F.lit("Feature").alias("type"), F.struct("route").alias("properties"),
+        F.struct(F.lit("LineString").alias("type"),
+                 F.transform("_v", lambda v: F.array(v["lon"], v["lat"])).alias("coordinates")).alias("geometry"))
+    return vertices.groupBy("route").agg(line.alias("_v")).select("route", F.to_json(feature).alias("feature"))
+
+
+def write_geojson(features: DataFrame, out_dir: str, key: str = "trail_id") -> None:
     """Write one feature per line (`features/`) and one FeatureCollection document (`collection/`).
 
     The document's lines are sorted over many tasks: its part files, read in
     the order of their names, make up the JSON text.
     """
     features.select("feature").write.text(f"{out_dir}/features")
-    keyed = features.select("trail_id", F.xxhash64("feature").alias("hash"), "feature")
-    copies = Window.partitionBy("trail_id", "hash").orderBy("feature")
-    place = ["trail_id", "hash", "copy"]
+    keyed = features.select(key, F.xxhash64("feature").alias("hash"), "feature")
+    copies = Window.partitionBy(key, "hash").orderBy("feature")
+    place = [key, "hash", "copy"]
     lines = keyed.withColumn("copy", F.row_number().over(copies))
     first = lines.agg(F.min(F.struct(*place)).alias("first")).first()["first"] or [None] * len(place)
     is_first = reduce(and_, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(place, first)])

@@ -97,6 +97,13 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "cairn-out", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to a fresh folder and read back, so that several uses compute it once."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at `path`, or None when nothing has been written there yet."""
     jvm = spark.sparkContext._jvm

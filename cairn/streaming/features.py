@@ -3,102 +3,79 @@
 Per micro-batch, new reports and emergencies are first added to their
 deduplicated stores, tagged with the batch id (a replay finds them already
 stored under the same id).  Only the rows stored by this batch are snapped
-and counted, and the per-segment counts of the batch are written to their
-own partition of a count table (overwritten on replay).  The feature table is
-then rewritten from the segments and the summed counts, so its size follows
-the trail network, not the history of pings.
+and counted, and their per-segment counts are added to a count table.  The
+feature table is the segments joined with the summed counts: it is worked out
+when read, so nothing stored is ever rewritten, and its cost follows the trail
+network and the number of batches, not the history of pings.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from cairn.operators.features import _rate, distinct_emergencies, located, ping_reports
+from cairn.operators.features import distinct_emergencies, event_counts, features_from_counts, located, ping_reports
 from cairn.operators.segments import build_segments
 from cairn.operators.snap import snap_to_segments
 from cairn.sources.tables import merge_append, read_if_exists
-from cairn.streaming.common import run
+from cairn.streaming.common import read_stream
 
-FEATURE_COLUMNS = ["segment_id", "track_id", "lat", "lon", "length_m", "slope", "curvature", "density",
-                   "offtrack_rate", "stuck_rate", "sos_rate"]
+_COUNT_SCHEMA = "segment_id long, density long, off_sum long, off_n long, n_stuck long, n_sos long"
 
 
-def _count_batch(spark: SparkSession, segments: DataFrame, reports: DataFrame | None, emerg: DataFrame | None,
-                 counts: str, batch_id: str) -> None:
-    parts = []
-    if reports is not None:
-        parts.append(located(reports).select(
-            F.lit(True).alias("_is_ping"), "latitude", "longitude", "off_track",
-            F.lit(None).cast("string").alias("emergency_type")))
-    if emerg is not None:
-        parts.append(located(emerg).select(
-            F.lit(False).alias("_is_ping"), "latitude", "longitude",
-            F.lit(None).cast("boolean").alias("off_track"), "emergency_type"))
-    if not parts:
-        return
-    ev = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    # Keep additive parts only: the off-track mean becomes a sum and a count of flags.
-    snapped = snap_to_segments(ev, segments)
-    add = snapped.groupBy("segment_id").agg(
-        F.count_if(F.col("_is_ping")).alias("density"),
-        F.sum(F.when(F.col("_is_ping"), F.col("off_track").cast("long"))).alias("off_sum"),
-        F.count(F.when(F.col("_is_ping"), F.col("off_track"))).alias("off_n"),
-        F.count_if(~F.col("_is_ping") & (F.col("emergency_type") == "Stuck")).alias("n_stuck"),
-        F.count_if(~F.col("_is_ping") & (F.col("emergency_type") == "SOS")).alias("n_sos"))
-    (add.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(counts))
+def _add_counts(segments: DataFrame, events: DataFrame, counts: str, batch_id: int) -> None:
+    """Snap one batch's events and add their counts; a replayed batch only adds what is missing."""
+    new = event_counts(snap_to_segments(located(events), segments), ["segment_id"]).withColumn("batch", F.lit(batch_id))
+    merge_append(new, counts, ["batch", "segment_id"], partition_by=["batch"])
 
 
-def rewrite_features(spark: SparkSession, segments: DataFrame, counts: str, out: str) -> DataFrame:
-    """Segments joined with the summed counts of all batches, written over the feature table."""
-    c = read_if_exists(spark, counts)
-    if c is None:
-        c = spark.createDataFrame([], "segment_id long, density long, off_sum long, off_n long, n_stuck long, "
-                                      "n_sos long")
-    tot = c.groupBy("segment_id").agg(*[F.sum(x).alias(x) for x in ("density", "off_sum", "off_n", "n_stuck", "n_sos")])
-    d = segments.join(tot, "segment_id", "left")
-    dens = F.coalesce("density", F.lit(0)).cast("long")
-    off = F.when(F.col("off_n") > 0, F.col("off_sum") / F.col("off_n")).otherwise(F.lit(0.0))
-    ns, no = F.coalesce("n_stuck", F.lit(0)), F.coalesce("n_sos", F.lit(0))
-    table = d.select("segment_id", "track_id", "lat", "lon", "length_m", "slope", "curvature", dens.alias("density"),
-                     off.alias("offtrack_rate"), _rate(ns, dens).alias("stuck_rate"), _rate(no, dens).alias("sos_rate"))
-    table.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def current_features(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The feature table as of the last finished batches of the streams that keep `work_dir`."""
+    counts = spark.createDataFrame([], _COUNT_SCHEMA)
+    for kind in ("pings", "emergencies"):
+        found = read_if_exists(spark, f"{work_dir}/counts_{kind}")
+        if found is not None:
+            counts = counts.unionByName(found.drop("batch"))
+    return features_from_counts(spark.read.parquet(f"{work_dir}/segments"), counts)
 
 
 def segment_features_streams(spark: SparkSession, points: DataFrame, pings_dir: str, emergencies_dir: str,
-                             work_dir: str, out: str, max_files: int | None = None,
-                             available_now: bool = True) -> DataFrame:
-    """Run the ping and emergency streams to their end and return the maintained feature table."""
-    from cairn.streaming.common import read_stream
+                             work_dir: str, max_files: int | None = None, available_now: bool = True) -> DataFrame:
+    """Run the ping and emergency streams side by side to their end and return the feature table.
 
-    segments = build_segments(points)
-    seg_path = f"{work_dir}/segments"
-    if read_if_exists(spark, seg_path) is None:
-        segments.write.parquet(seg_path)
-    segments = spark.read.parquet(seg_path)
-    counts = f"{work_dir}/counts"
+    With `available_now` off they run until stopped; `current_features` reads the table meanwhile.
+    """
+    stored = f"{work_dir}/segments"
+    if read_if_exists(spark, stored) is None:
+        build_segments(points).write.mode("append").parquet(stored)
+    segments = spark.read.parquet(stored)
 
     def ping_step(batch: DataFrame, batch_id: int) -> None:
         store = f"{work_dir}/reports"
-        tagged = ping_reports(batch).withColumn("_batch", F.lit(f"p{batch_id}"))
-        merge_append(tagged, store, ["device_id", "timestamp"])
-        mine = spark.read.parquet(store).where(F.col("_batch") == f"p{batch_id}")
-        _count_batch(spark, segments, mine, None, counts, f"p{batch_id}")
-        rewrite_features(spark, segments, counts, out)
+        reports = ping_reports(batch).withColumn("date", F.to_date("timestamp")).withColumn("_batch", F.lit(batch_id))
+        merge_append(reports, store, ["device_id", "timestamp"], partition_by=["date"])
+        days = [r.date for r in reports.select("date").distinct().collect()]
+        table = read_if_exists(spark, store)
+        if table is None:
+            return
+        mine = table.where(F.col("date").isin(days) & (F.col("_batch") == batch_id)).select(
+            F.lit(True).alias("_is_ping"), "latitude", "longitude", "off_track",
+            F.lit(None).cast("string").alias("emergency_type"))
+        _add_counts(segments, mine, f"{work_dir}/counts_pings", batch_id)
 
-    def emerg_step(batch: DataFrame, batch_id: int) -> None:
+    def emergency_step(batch: DataFrame, batch_id: int) -> None:
         store = f"{work_dir}/emergencies"
-        tagged = distinct_emergencies(batch).withColumn("_batch", F.lit(f"e{batch_id}"))
-        merge_append(tagged, store, ["emergency_id"])
-        mine = spark.read.parquet(store).where(F.col("_batch") == f"e{batch_id}")
-        _count_batch(spark, segments, None, mine, counts, f"e{batch_id}")
-        rewrite_features(spark, segments, counts, out)
+        merge_append(distinct_emergencies(batch).withColumn("_batch", F.lit(batch_id)), store, ["emergency_id"])
+        mine = spark.read.parquet(store).where(F.col("_batch") == batch_id).select(
+            F.lit(False).alias("_is_ping"), "latitude", "longitude", F.lit(None).cast("boolean").alias("off_track"),
+            "emergency_type")
+        _add_counts(segments, mine, f"{work_dir}/counts_emergencies", batch_id)
 
-    run(read_stream(spark, pings_dir, "pings", max_files).writeStream.foreachBatch(ping_step)
-        .option("checkpointLocation", f"{work_dir}/chk_pings"), available_now)
-    run(read_stream(spark, emergencies_dir, "emergencies", max_files).writeStream.foreachBatch(emerg_step)
-        .option("checkpointLocation", f"{work_dir}/chk_emergencies"), available_now)
-    return rewrite_features(spark, segments, counts, out).select(*FEATURE_COLUMNS)
+    started = []
+    for kind, source, step in (("pings", pings_dir, ping_step), ("emergencies", emergencies_dir, emergency_step)):
+        writer = (read_stream(spark, source, kind, max_files).writeStream.foreachBatch(step)
+                  .option("checkpointLocation", f"{work_dir}/chk_{kind}"))
+        started.append((writer.trigger(availableNow=True) if available_now else writer).start())
+    for query in started:
+        query.awaitTermination()
+    return current_features(spark, work_dir)

@@ -21,11 +21,13 @@ def test_ping_drops_with_drifted_headers(spark, tmp_path):
         "track_id,device_id,timestamp,longitude,latitude,batery_level,emergency_status,condition,off_track\n"
         "7,42,2025-11-12T00:00:00,105.2,-6.3,55,True,cerah,False\n")
     (d / "device_track_3.csv").write_text("")
-    got = read_csv_drops(spark, str(d / "device_track_*.csv"), "pings").orderBy("timestamp").collect()
+    pings, skipped = read_csv_drops(spark, str(d / "device_track_*.csv"), "pings")
+    assert [f.rsplit("/", 1)[1] for f in skipped] == ["device_track_3.csv"]
+    got = pings.orderBy("timestamp").collect()
     assert [(r.device_id, r.battery_level, r.emergency_status, r.off_track) for r in got] == [
         ("dv-1", 80.5, False, True), ("dv-1", None, False, None), ("42", 55.0, True, False)]
     assert got[0].timestamp == dt.datetime(2025, 11, 11, 3, 17, 45) and got[1].latitude is None
-    assert read_csv_drops(spark, str(tmp_path / "none_*.csv"), "emergencies").count() == 0
+    assert read_csv_drops(spark, str(tmp_path / "none_*.csv"), "emergencies")[0].count() == 0
 
 
 def test_trail_points_keep_file_order(spark, tmp_path):
@@ -40,3 +42,11 @@ def test_trail_points_keep_file_order(spark, tmp_path):
     assert [round(r.lat, 6) for r in got[:30]] == [round(-6.2 - i * 1e-4, 6) for i in range(30)]
     assert got[31].elevation is None
     assert build_segments(pts).count() == 29 + 4
+
+
+def test_names_with_line_breaks_and_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('lat,track,lon\n-6.2,"Via\nA, ""old""",105.1\n-6.3,"Via\nA, ""old""",105.2\n')
+    (tmp_path / "b.csv").write_text("track,lat,lon,elevation\n B ,-6.4,105.3,12\n")
+    got = [tuple(r) for r in read_trail_points_csv(spark, str(tmp_path / "*.csv")).orderBy("point_id").collect()]
+    assert got == [(0, 0, 'Via\nA, "old"', 0, -6.2, 105.1, None), (1, 0, 'Via\nA, "old"', 1, -6.3, 105.2, None),
+                   (2, 2, " B ", 0, -6.4, 105.3, 12.0)]
