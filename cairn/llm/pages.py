@@ -35,13 +35,19 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
            "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements of prose, which stay inside a marked article even when other pages quote them.
 _PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "td", "th", "li", "dd", "dt", "figcaption"}
-#: Words in a class, id or role that name parts other than the article.
-_NAMED = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|breadcrumbs?|"
-                    r"sidebar|footer|header|masthead|topbar|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
-                    r"share|sharing|social|related|recommended|comments?|replies|disqus|respond|pagination|pager|widget|toolbar|skip|"
-                    r"contentinfo|complementary|search)(?:$|[\s_-])")
+#: Classes, ids and roles that name parts other than the article. Only whole names count: "no-sidebar" describes a page without one.
+_NAMED = set("""
+    ad ads advert adverts advertisement advertising banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer
+    header masthead topbar cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup login share sharing social
+    related recommended comment comments replies disqus respond pagination pager widget toolbar skip contentinfo complementary search
+    site-header site-footer page-footer site-nav site-navigation main-nav main-menu main-navigation nav-menu nav-links top-nav ad-banner ad-container
+    ad-slot cookie-banner cookie-notice cookie-consent comments-area comment-list comment-respond share-buttons social-share social-links social-media
+    related-posts related-articles related-links recommended-posts newsletter-signup search-form skip-link widget-area
+    """.split())
+#: Asides that some pages wrap around everything, such as one form for the whole page.
+_WRAPPING = {"nav", "menu", "aside", "footer", "header", "form", "dialog"}
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
-_ATTRIBUTE = re.compile(r"(?i)\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_ATTRIBUTE = re.compile(r"([^\s\"'/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
 @dataclass
@@ -56,11 +62,60 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in {"html", "body", "article", "main"}:
         return False
+    found: dict[str, str] = {}
     for key, *value in _ATTRIBUTE.findall(attributes):
-        text = "".join(value)
-        if key.lower() == "hidden" or key.lower() == "aria-hidden" and text == "true" or _NAMED.search(text):
-            return True
-    return False
+        found.setdefault(key.lower(), "".join(value).strip().lower())
+    if "hidden" in found or found.get("aria-hidden") == "true":
+        return True
+    names = {x.replace("_", "-") for key in ("class", "id", "role") for x in found.get(key, "").split()}
+    return bool(names & _NAMED - ({"header"} if in_article else set()))
+
+
+def _length(element: Element) -> int:
+    """Characters of text in an element, asides included."""
+    total, waiting = 0, [element]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, str):
+            total += len(node.strip())
+        elif node.name not in _ASIDE - _WRAPPING:
+            waiting.extend(node.children)
+    return total
+
+
+def _spare_article(root: Element) -> None:
+    """Read the elements around the article, even if their names or attributes say that they are asides.
+
+    The article is the main element or an article with a top heading, else any article; on pages that mark none, what holds
+    the first top heading and most of the text.
+    """
+    found: dict[str, list] = {"main": [], "titled": [], "article": [], "h1": []}
+    waiting: list = [(root, None, None)]
+    while waiting:
+        element, asides, article = waiting.pop()
+        if element.name in _ASIDE - _WRAPPING:
+            continue
+        if element.aside:
+            asides = element, asides
+        if element.name == "article":
+            article = element, asides
+        if element.name in {"main", "article", "h1"}:
+            found[element.name].append((element, asides))
+        if element.name == "h1" and article:
+            found["titled"].append(article)
+        waiting.extend((x, asides, article) for x in reversed(element.children) if isinstance(x, Element))
+    marked = [found["main"], found["titled"]] if found["main"] or found["titled"] else [found["article"]]
+    for group in marked:
+        if group and all(asides for _, asides in group):
+            _, asides = max(group, key=lambda x: _length(x[0]))
+            while asides:
+                asides[0].aside, asides = False, asides[1]
+    if not any(marked) and found["h1"]:
+        asides = found["h1"][0][1]
+        while asides:
+            if 2 * _length(asides[0]) > _length(root):
+                asides[0].aside = False
+            asides = asides[1]
 
 
 def parse(page: str | None) -> Element:
@@ -93,6 +148,7 @@ def parse(page: str | None) -> Element:
             stack.append(element)
     if at < len(page) and "<" not in page[at:at + 1]:
         stack[-1].children.append(page[at:])
+    _spare_article(root)
     return root
 
 

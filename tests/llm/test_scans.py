@@ -8,7 +8,7 @@ import pytest
 
 from cairn.llm.decontamination import drop_leaks, find_leaks
 from cairn.llm.licenses import NOTICES, find_licences
-from cairn.llm.pages import main_text
+from cairn.llm.pages import article_parts, block_texts, main_text, parse
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +70,14 @@ def test_main_text(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
     assert found.where("n_chars != length(text)").count() == 0
     assert main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("page", [
+    "<div style='overflow:hidden'><p>The story</p></div>", "<p>The <a href=/hidden-lake>story</a></p>", "<p>The <a title='a class=ad'>story</a></p>",
+    "<div class='page no-sidebar'><article>The story</article></div>", "<div class=with-sidebar><p>The story</p></div>",
+    "<form><div class=widget><main>The story</main></div></form>", "<div class=overlay><h1>The</h1><p>story</p></div><div class=ad>Buy</div>",
+    "<article>The story</article><div id=comments><article>Nice</article></div>", "<main>The story<div class='box comments'><article>Nice</article></div></main>",
+    "<p>The story</p><p hidden>secret</p><p class='big ad'>Buy</p><div class=site-footer>us</div><div aria-hidden=true>x</div>",
+])
+def test_only_asides_are_left_out_of_a_page(page):
+    assert " ".join(block_texts(article_parts(parse(page)), {}, set())) == "The story"
