@@ -1,8 +1,9 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every element with text is hashed by its name and words. Per host, Spark counts on how many different pages each hash
-occurs; elements that recur on many of them are part of the site's template and are deleted, as are elements whose name
-or class says that they are not part of the article. Where a page marks its article, only that is read.
+Every element with text is hashed by its name and words, in the article as well as around it. Per host, Spark counts on how
+many different pages each hash occurs, and at which places. Elements that recur at the same place are part of the site's
+template and are deleted; what pages quote here and there stays. Elements whose name or class says that they are not part
+of the article are deleted too. Where a page marks its article, only that is read.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,7 +23,6 @@ from cairn.llm.graph import saved
 from cairn.llm.text import slices
 
 LEAST_PAGES = 5
-LEAST_SHARE = 0.2
 
 #: Elements whose content is raw text up to their end tag.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
@@ -33,8 +34,6 @@ _ASIDE = {"head", "script", "style", "noscript", "template", "iframe", "object",
 #: Elements that flow within a line of text.
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
            "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Elements of prose, which stay inside a marked article even when other pages quote them.
-_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "td", "th", "li", "dd", "dt", "figcaption"}
 #: Classes, ids and roles that name parts other than the article. Only whole names count: "no-sidebar" describes a page without one.
 _NAMED = set("""
     ad ads advert adverts advertisement advertising banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer
@@ -48,6 +47,7 @@ _NAMED = set("""
 _WRAPPING = {"nav", "menu", "aside", "footer", "header", "form", "dialog"}
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s\"'/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
 
 
 @dataclass
@@ -152,14 +152,6 @@ def parse(page: str | None) -> Element:
     return root
 
 
-def _walk(root: Element) -> Iterator[Element]:
-    waiting = [root]
-    while waiting:
-        element = waiting.pop()
-        yield element
-        waiting.extend(x for x in element.children if isinstance(x, Element) and not x.aside)
-
-
 def article_parts(root: Element) -> list[Element]:
     """The elements marked as the page's main part, in page order, or the whole page."""
     for name in ("article", "main"):
@@ -175,25 +167,65 @@ def article_parts(root: Element) -> list[Element]:
     return [root]
 
 
-def subtree_hashes(parts: list[Element]) -> dict[int, int]:
-    """By id, the hash of every element that may belong to a template: its name and the words in it.
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _words(pieces: list[str]) -> str:
+    return " ".join(html.unescape("".join(pieces)).split())
+
+
+def subtree_hashes(root: Element) -> dict[int, tuple[int, int, int]]:
+    """By id, the hash of every element that may belong to a template, and its place counted from the first and from the last sibling.
 
-    Elements within a line of text are left to the block around them.
+    The hash is that of the element's name and words. A place is even when counted from the first sibling, else odd, and covers
+    the names of the elements around. Elements within a line of text are left to the block around them.
     """
-    hashes = {}
-    marked = parts[0].name != "html"
-    for part in parts:
-        for element in _walk(part):
-            if element.name in {"html", "body", "article", "main"} | _INLINE or marked and element.name in _PROSE:
-                continue
-            words = " ".join(block_texts([element], {}, set()))
-            if words:
-                digest = hashlib.blake2b(f"{element.name} {words}".encode("utf-8", "replace"), digest_size=8).digest()
-                hashes[id(element)] = int.from_bytes(digest, "little", signed=True)
+    hashes, pieces = {}, []
+    waiting: list = [(root, 0, 0, 0, None)]
+    while waiting:
+        node, path, first, last, start = waiting.pop()
+        if isinstance(node, str):
+            pieces.append(node)
+            continue
+        if start is None:
+            if node.name not in _INLINE:
+                pieces.append(" ")
+            waiting.append((node, path, first, last, len(pieces)))
+            within = zlib.crc32(node.name.encode("utf-8", "replace"), path)
+            line = any(isinstance(x, str) and x.strip() for x in node.children)
+            children = [x for x in node.children if isinstance(x, str) or not x.aside]
+            number, count = 0, sum(isinstance(x, Element) for x in children)
+            entries = []
+            for child in children:
+                if isinstance(child, str):
+                    entries.append((child, 0, 0, 0, None))
+                else:
+                    # Parts of a line have no place of their own.
+                    entries.append((child, within, -1 if line and child.name in _INLINE else number, count - 1 - number, None))
+                    number += 1
+            waiting.extend(reversed(entries))
+            continue
+        words = _words(pieces[start:]) if first >= 0 and node.name not in {"html", "body", "main"} else ""
+        if node.name not in _INLINE:
+            pieces.append(" ")
+        if words:
+            hashes[id(node)] = (_digest(f"{node.name} {words}"), *(zlib.crc32(b"%d" % at, path) >> 2 << 1 | odd for odd, at in enumerate((first, last))))
     return hashes
 
 
-def block_texts(parts: list[Element], hashes: dict[int, int], template: set[int]) -> list[str]:
+def identity(page: str, root: Element) -> int:
+    """A hash of the page's title, headings and longest block, which copies of an article share whatever is around them."""
+    headings, waiting = _TITLE.findall(page)[:1], [root]
+    while waiting:
+        element = waiting.pop()
+        if element.name in {"h1", "h2"}:
+            headings.append(" ".join(block_texts([element], {}, set())))
+        waiting.extend(x for x in reversed(element.children) if isinstance(x, Element) and not x.aside)
+    return _digest("\n".join([*headings, max(block_texts([root], {}, set()), key=len, default="")]))
+
+
+def block_texts(parts: list[Element], hashes: dict[int, tuple[int, int, int]], template: set[int]) -> list[str]:
     """Texts of the blocks in page order, white space collapsed, without asides and template elements."""
     blocks, line = [], []
 
@@ -210,7 +242,7 @@ def block_texts(parts: list[Element], hashes: dict[int, int], template: set[int]
             close()
         elif isinstance(node, str):
             line.append(node)
-        elif node.aside or hashes.get(id(node)) in template:
+        elif node.aside or template and hashes.get(id(node), (None,))[0] in template:
             continue
         elif node.name in _INLINE:
             waiting.extend(reversed(node.children))
@@ -226,35 +258,46 @@ def block_texts(parts: list[Element], hashes: dict[int, int], template: set[int]
 
 def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        found = [sorted(set(subtree_hashes(article_parts(parse(page))).values())) for page in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("content"), pa.array(found, pa.list_(pa.int64()))],
-                                         ["host", "content", "elements"])
+        articles, elements, places = [], [], []
+        for page in batch.column("html").to_pylist():
+            root = parse(page)
+            found = sorted({(element, place) for element, *both in subtree_hashes(root).values() for place in both})
+            articles.append(identity(page, root))
+            elements.append([x for x, _ in found])
+            places.append([x for _, x in found])
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("content"), pa.array(articles, pa.int64()),
+                                          pa.array(elements, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int64()))],
+                                         ["host", "content", "article", "elements", "places"])
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         texts = []
         for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
-            parts = article_parts(parse(page))
-            texts.append(" ".join(block_texts(parts, subtree_hashes(parts) if template else {}, set(template or ()))))
+            root = parse(page)
+            texts.append(" ".join(block_texts(article_parts(root), subtree_hashes(root) if template else {}, set(template or ()))))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def main_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """The main text of every page (page_id, url, html): page_id, url, text, n_chars.
 
-    An element belongs to a host's template when it recurs on ``least_pages`` or more of its pages, and on ``least_share`` of
-    them; copies of a page count once. Pages without url have no host and lose no template elements. Null and
-    empty pages have the empty text. Repeated rows are returned each; other columns are not read.
+    An element belongs to a host's template when it recurs at one place on ``least_pages`` or more of its pages, however many
+    the host has, and at least half of the pages that have it have it there. Copies of a page, and pages with the same title,
+    headings and longest block, count once. Pages without url have no host and lose no template elements. Null and empty pages have the
+    empty text. Repeated rows are returned each; other columns are not read.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
     keyed = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("content"))
     found = saved(keyed.where("html is not null and host != ''").select("host", "content", "html")
-                  .mapInArrow(_hash_pages, "host string, content bigint, elements array<bigint>").distinct(), "elements")
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
-    often = (found.select("host", F.explode("elements").alias("element")).groupBy("host", "element").agg(F.count("*").alias("n"))
-             .where(F.col("n") >= least_pages).join(sizes, "host").where(F.col("n") >= least_share * F.col("pages")).select("host", "element"))
-    template = saved(found.select("host", "content", F.explode("elements").alias("element")).join(often, ["host", "element"])
+                  .mapInArrow(_hash_pages, "host string, content bigint, article bigint, elements array<bigint>, places array<bigint>")
+                  .dropDuplicates(["host", "content"]), "elements")
+    once = found.groupBy("host", "article").agg(F.min_by(F.struct("elements", "places"), "content").alias("page"))
+    often = (once.select("host", F.explode(F.arrays_zip("page.elements", "page.places")).alias("at"))
+             .groupBy("host", F.col("at.elements").alias("element"), F.col("at.places").alias("place")).agg(F.count("*").alias("n"))
+             .groupBy("host", "element").agg(F.max("n").alias("most"), F.sum(F.when(F.col("place") % 2 == 0, F.col("n"))).alias("pages"))
+             .where((F.col("most") >= least_pages) & (2 * F.col("most") >= F.col("pages"))).select("host", "element"))
+    template = saved(found.select("host", "content", F.explode(F.array_distinct("elements")).alias("element")).join(often, ["host", "element"])
                      .groupBy("host", "content").agg(F.collect_set("element").alias("template")), "template")
     return (keyed.join(template, ["host", "content"], "left").select("page_id", "url", "html", "template")
             .mapInArrow(_read_pages, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")

@@ -81,3 +81,22 @@ def test_main_text(spark):
 ])
 def test_only_asides_are_left_out_of_a_page(page):
     assert " ".join(block_texts(article_parts(parse(page)), {}, set())) == "The story"
+
+
+def test_templates_are_told_from_quotes_by_their_place(spark):
+    def page(i: int) -> str:
+        story = [f"<p>Part {k} of story {i}</p>" for k in range(i % 7 + 1)]
+        if i % 8 == 0:
+            story = [f"<p>Line {k} of story {i}</p>" for k in range(i // 8)] + ["<p>To be or not to be</p>", *story * (i // 8 % 3 + 1)]
+        side = "<section><p>Fair on Sunday</p></section>" if i % 10 == 0 else ""
+        return f"<article><h1>Story {i}</h1>{''.join(story)}<p>Subscribe <b>now</b></p><ul><li><a href=/>Home</a></li></ul></article>{side}"
+
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(80)]
+    rows += [(100 + i, f"http://b.example/{i}", page(i).replace("article>", "div>")) for i in range(80)]
+    rows += [(200 + i, f"http://c.example/{i}", f"<h1>One</h1><p>The same story at many addresses</p><i>{i}</i>") for i in range(9)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    for i in range(80):
+        assert got[i] == got[100 + i] and got[i].startswith(f"Story {i} ") and f"Part {i % 7} of story {i}" in got[i]
+        assert not any(x in got[i] for x in ("Subscribe", "Home", "Fair"))
+        assert ("To be or not to be" in got[i]) == (i % 8 == 0)
+    assert all(got[200 + i] == f"One The same story at many addresses {i}" for i in range(9))
