@@ -5,7 +5,8 @@ the score it gets from its own words, so 1 means that all of them occur in the p
 as long as they cannot make up half of the threshold for any part. For the other words, each block of parts has an
 upper bound per word, and a passage is scored exactly only against blocks whose bounds add up to the threshold.
 A retrieved item counts as leaked when enough of its question and of its answer occur there word for word, whatever the
-case and punctuation.
+case and punctuation. Items of fewer than eight words count only when they occur whole. In scripts without spaces between
+words, every character is a word.
 """
 
 from __future__ import annotations
@@ -32,12 +33,24 @@ BLOCK_PARTS = 2
 INDEX_BYTES = 8 << 20
 K1, B = 1.2, 0.75
 
-_SENTENCE_END = re.compile(r"[.?!:;\n]\s+(?=\S)")
+_SENTENCE_END = re.compile(r"[.?!:;\n]\s+(?=\S)|[。？！：；｡]\s*(?=\S)")
+#: Letters of scripts without spaces between words, and spaces and punctuation outside ASCII.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_SIGNS = (r"[\x{A0}\x{A1}\x{AB}\x{BB}\x{BF}\x{2000}-\x{200B}\x{2010}-\x{205F}\x{3000}-\x{3003}\x{3008}-\x{3020}\x{3030}\x{30FB}"
+          r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]")
+
+
+def _spaced(column: pa.Array) -> pa.Array:
+    """The texts with spaces around every character that is a word of its own, and in place of punctuation outside ASCII."""
+    for pattern, spaced in ((_SIGNS, " "), (_UNSPACED, r" \0 ")):
+        if pc.any(pc.match_substring_regex(column, pattern)).as_py():
+            column = pc.replace_substring_regex(column, pattern, spaced)
+    return column
 
 
 def _words(column: pa.Array) -> Words:
-    """Words in lower case and without ASCII punctuation."""
-    return find_words(plain(pc.utf8_lower(column)))
+    """Words in lower case and without punctuation."""
+    return find_words(plain(_spaced(pc.utf8_lower(column.cast(pa.large_string())))))
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -51,7 +64,7 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
 def split_item(text: str) -> tuple[str, str]:
     """Question and answer: the last sentences of eight words or more, and what comes before; one sentence is both."""
     for end in reversed([m.end() for m in _SENTENCE_END.finditer(text)]):
-        if len(text[end:].split()) >= SHORTEST_ITEM:
+        if len(_spaced(pa.array([text[end:]]))[0].as_py().split()) >= SHORTEST_ITEM:
             return text[:end], text[end:]
     return text, text
 
@@ -61,10 +74,13 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[object, str | None]]):
         self.items = []
+        self.short: dict[int, dict[int, list]] = {}
         parts: list[tuple[int, np.ndarray]] = []
         for item, text in items:
             words = _hashes(text or "")
             if len(words) < SHORTEST_ITEM:
+                if len(words):
+                    self.short.setdefault(len(words), {}).setdefault(int(sequence_hashes(words, len(words))[0]), []).append(item)
                 continue
             answers = [_hashes(x) for x in split_item(text)]
             self.items.append((item, len(words), [(min(SHINGLE, len(x)), _shingles(x, min(SHINGLE, len(x)))) for x in answers]))
@@ -132,11 +148,23 @@ class ItemIndex:
             start = words.offsets[text[h]] + (h - first_half[text[h]]) * PART_WORDS
             yield text[h], start, min(start + 2 * PART_WORDS, words.offsets[text[h] + 1]), block
 
+    def whole(self, words: Words) -> set[tuple[int, object]]:
+        """Short items that occur word for word: text number, item."""
+        found = set()
+        for length, items in self.short.items():
+            known, runs = np.sort(np.array([*items], np.uint64)), sequence_hashes(words.hashes, length)
+            at = np.flatnonzero(known[np.minimum(np.searchsorted(known, runs), len(known) - 1)] == runs)
+            text = np.searchsorted(words.offsets, at, side="right") - 1
+            inside = at + length <= words.offsets[text + 1]
+            found |= {(t, item) for t, run in zip(text[inside].tolist(), runs[at[inside]].tolist()) for item in items[run]}
+        return found
+
     def search(self, column: pa.Array) -> list[tuple[int, object, float, float, float]]:
         """Leaked items of each text: text number, item, best score, and the overlap of question and answer."""
-        if not self.items:
-            return []
         words, found = _words(column), {}
+        short = [(text, item, 1.0, 1.0, 1.0) for text, item in self.whole(words)]
+        if not self.items:
+            return short
         for text, start, end, block in self.candidates(words):
             passage = np.unique(words.hashes[start:end])
             for part in range(block * BLOCK_PARTS, min((block + 1) * BLOCK_PARTS, len(self.impacts))):
@@ -150,8 +178,8 @@ class ItemIndex:
                 near = words.hashes[max(words.offsets[text], start - length):min(words.offsets[text + 1], end + length)]
                 overlap = [float(np.isin(x, _shingles(near, n)).mean()) for n, x in sides]
                 found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (score, *overlap))
-        return [(text, self.items[item][0], *x) for (text, item), x in found.items()
-                if x[1] >= QUESTION_OVERLAP and x[2] >= ANSWER_OVERLAP]
+        return short + [(text, self.items[item][0], *x) for (text, item), x in found.items()
+                        if x[1] >= QUESTION_OVERLAP and x[2] >= ANSWER_OVERLAP]
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
@@ -167,8 +195,8 @@ def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, score, question_overlap, answer_overlap.
 
-    ``benchmark`` has item_id and text. Items without text or of fewer than eight words are not searched for, as they would
-    match by chance. Documents without text contain none. Rows that repeat a document are reported each. With an
+    ``benchmark`` has item_id and text. Items without words are not searched for; items of fewer than eight words must
+    occur whole, so an item of one common word is found in every document with that word. Documents without text contain none. Rows that repeat a document are reported each. With an
     empty table on either side the result is empty; columns other than the named ones are not read.
     """
     schema = (f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, score double, "

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from cairn.llm.decontamination import drop_leaks, find_leaks
+from cairn.llm.decontamination import ItemIndex, drop_leaks, find_leaks
 from cairn.llm.licenses import NOTICES, find_licences
 from cairn.llm.pages import article_parts, block_texts, main_text, parse
 
@@ -42,6 +43,15 @@ def test_planted_items_are_found_and_nothing_else(spark, items):
     assert drop_leaks(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_short_items_and_scripts_without_spaces():
+    items = [(1, "Who wrote Emma? Jane Austen."), (2, "中国的首都是哪座城市？北京是中国的首都。"), (3, "日本の首都は？"), (4, "ประเทศไทยมีเมืองหลวงชื่ออะไร กรุงเทพมหานคร"), (5, "?")]
+    texts = ["He asked: “who wrote EMMA?” – Jane Austen!", "Who wrote Emma? Jane", "Austen.", None, "", "他问：中国的首都是哪座城市？北京是中国的首都。他笑了。",
+             "北京的天气很好。", "では、日本の首都は?東京", "ถามว่าประเทศไทยมีเมืองหลวงชื่ออะไร กรุงเทพมหานครครับ"]
+    found = ItemIndex(items).search(pa.array(texts))
+    assert sorted((int(text), item) for text, item, *_ in found) == [(0, 1), (5, 2), (7, 3), (8, 4)]
+    assert [x[:2] for x in ItemIndex(items[:1]).search(pa.array(texts))] == [(0, 1)]
+
+
 def test_licence_notices(spark):
     rows = [(i, f"Some words first.\n{notice}\nand more words after it.") for i, notice in enumerate(NOTICES.values())]
     rows += [(50, "released under the mit license"), (51, "Permission is hereby denied to enter the building."), (52, None), (53, ""),
