@@ -33,7 +33,6 @@ SAMPLE_DOCS = 20_000
 SHORTEST, LONGEST = 3, 14
 EVIDENCE = 25.0
 PURITY = 0.9
-LEAST_SHARE = 0.02
 
 
 def fold(text: str | None) -> str:
@@ -93,8 +92,8 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose(counts: dict[str, tuple[int, int]], toxic: int, other: int) -> dict[str, float]:
-    """The shortest beginnings found nearly only in toxic documents, each grown while it stays as frequent."""
-    pure = {w for w, (t, o) in counts.items() if t >= PURITY * (t + o) and t >= LEAST_SHARE * toxic}
+    """The shortest beginnings found nearly only in toxic documents, however rare, each grown while it stays as frequent."""
+    pure = {w for w, (t, o) in counts.items() if t >= PURITY * (t + o)}
     chosen: dict[str, float] = {}
     for word in sorted(pure, key=lambda w: (len(w), w)):
         if any(word[:k] in pure for k in range(SHORTEST, len(word))):
