@@ -57,7 +57,7 @@ def test_collapsed_text_and_strongest_run(spark):
     found = periodic_runs(docs).select("doc_id", "n_words", F.size("runs").alias("n"), strongest(F.col("runs")).alias("best"), "collapsed")
     rows = sorted(found.collect(), key=lambda r: (r.doc_id or 0, r.n_words))
     assert [(r.doc_id, r.n_words, r.n, r.best and tuple(r.best), r.collapsed) for r in rows] == [
-        (None, 14, 1, (7, 7, 1), "a b a b a b a c"), (2, 0, 0, None, ""), (2, 0, 0, None, ""), (1, 8, 1, (1, 6, 1), "so no way"),
+        (None, 14, 1, (7, 7, 1), "a b a b a b a c"), (1, 8, 1, (1, 6, 1), "so no way"), (2, 0, 0, None, ""), (2, 0, 0, None, ""),
         *[(5, 50_000, 1, (0, 50_000, 700), " ".join(f"w{i}" for i in range(700)))] * 2]
     assert periodic_runs(docs.limit(0)).collect() == []
 
