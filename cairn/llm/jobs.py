@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cairn.llm.decontamination import find_leaks
 from cairn.llm.language_model import score_texts
 from cairn.llm.licenses import find_licences
+from cairn.llm.lines import remove_common_lines
 from cairn.llm.mixing import mixture
 from cairn.llm.near_dedup import near_duplicates
 from cairn.llm.pages import main_text
@@ -53,6 +54,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
 
 
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document at least ten documents hold, and a checksum of what is left without them."""
+    return (remove_common_lines(_read(spark, data_dir, "documents"))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of near-duplicate vectors with equal labels."""
     return link_vectors(_read(spark, data_dir, "embeddings"))
