@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.llm.collocations import collocations
 from cairn.llm.decontamination import find_leaks
 from cairn.llm.language_model import score_texts
 from cairn.llm.licenses import find_licences
@@ -60,6 +61,11 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")))
 
 
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations(_read(spark, data_dir, "documents"))
+
+
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of near-duplicate vectors with equal labels."""
     return link_vectors(_read(spark, data_dir, "embeddings"))
