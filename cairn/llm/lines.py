@@ -201,8 +201,9 @@ def remove_common_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
 
     suspects = saved(keyed.mapInArrow(_suspects(filter_bits, least_characters, seen_again),
                                       f"doc_id {id_type}, key bigint, line bigint, digest binary"), "suspected-lines")
-    common = (suspects.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key")).alias("first"))
-              .where(F.col("n") >= least_documents).select("digest", F.col("first.key").alias("first_key")))
+    # Stored, so that the join sees its size: few lines are broadcast, and among many a line found everywhere can be split.
+    common = saved(suspects.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key")).alias("first"))
+                   .where(F.col("n") >= least_documents).select("digest", F.col("first.key").alias("first_key")), "common-lines")
     is_first = F.lit(keep_first) & (F.col("key") == F.col("first_key"))
     found = (suspects.join(common, "digest").groupBy("key")
              .agg(F.collect_set("line").alias("common"), F.collect_set(F.when(is_first, F.col("line"))).alias("first")))
