@@ -252,8 +252,8 @@ def unique_track_names(points: DataFrame) -> DataFrame:
     t = with_running(t, ["base"], ["position"], "_b", {"_r": ("sum", F.lit(1).cast("long"))})
     t = t.withColumn("k", F.col("_r") - 1).drop("_r", "_b")
     # Bases of the form '<prefix>_<n>' block n for that prefix.
-    m = F.regexp_extract("base", r"^(.*)_([1-9][0-9]{0,8})$", 2)
-    blocked = (t.select(F.regexp_extract("base", r"^(.*)_([1-9][0-9]{0,8})$", 1).alias("prefix"),
+    m = F.regexp_extract("base", r"(?s)^(.*)_([1-9][0-9]{0,8})\z", 2)
+    blocked = (t.select(F.regexp_extract("base", r"(?s)^(.*)_([1-9][0-9]{0,8})\z", 1).alias("prefix"),
                         m.alias("n")).where(F.col("n") != "").select("prefix", F.col("n").cast("long").alias("n"))
                .distinct())
     blocked = blocked.withColumn("g", F.col("n") - F.row_number().over(Window.partitionBy("prefix").orderBy("n")))

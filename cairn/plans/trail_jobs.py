@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import routes as rt
 from cairn.operators import trails as tr
+from cairn.operators.assignment import assign_tracks
 from cairn.operators.features import located, ping_reports, snap_pings
 from cairn.operators.profile import profile
 from cairn.operators.reports import trail_safety_report
@@ -154,6 +155,11 @@ def unique_track_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.unique_track_names(_points(spark, data_dir))
 
 
+def assign_tracks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every trail that hikers registered for, a track of its own."""
+    return assign_tracks(read_table(spark, data_dir, "devices"), _points(spark, data_dir))
+
+
 def match_tracks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track each route plan part refers to, from its keywords."""
     return rt.match_tracks(read_table(spark, data_dir, "route_plans"), _points(spark, data_dir)).select(

@@ -1,19 +1,15 @@
-"""Shared pieces of the streaming jobs: sources, report stores and the event-time frontier."""
+"""Shared pieces of the streaming jobs: file sources and how streams are run."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cairn.operators.features import ping_reports
-from cairn.sources.tables import SCHEMAS, merge_append, read_if_exists
+from cairn.sources.tables import SCHEMAS
 
 # Reports may arrive up to this long after they were taken.
-LATENESS = "12 hours"
 LATENESS_SECONDS = 12 * 3600
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -24,23 +20,17 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
     return r.parquet(source_dir)
 
 
-def run(query_builder, trigger_available_now: bool = True) -> StreamingQuery:
+def run(query_builder, trigger_available_now: bool = True, keeps_state: bool = False) -> StreamingQuery:
+    """Start a stream and wait for its end; one that `keeps_state` per key needs the store that can hold several values for each."""
     w = query_builder.trigger(availableNow=True) if trigger_available_now else query_builder
-    q = w.start()
+    conf = SparkSession.getActiveSession().conf
+    before = conf.get(_STATE_STORE, None)
+    if keeps_state:
+        conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        q = w.start()
+    finally:
+        if keeps_state:
+            conf.unset(_STATE_STORE) if before is None else conf.set(_STATE_STORE, before)
     q.awaitTermination()
     return q
-
-
-def store_reports(batch: DataFrame, store: str) -> None:
-    """Add the batch's reports to the report store (one row per device and timestamp)."""
-    merge_append(ping_reports(batch).withColumn("date", F.to_date("timestamp")), store,
-                 ["device_id", "timestamp"], partition_by=["date"])
-
-
-def frontier(spark: SparkSession, store: str):
-    """Event time before which the store is final: the latest report minus the allowed lateness."""
-    t = read_if_exists(spark, store)
-    if t is None:
-        return None
-    m = t.agg(F.max("timestamp")).first()[0]
-    return None if m is None else F.lit(str(m - dt.timedelta(seconds=LATENESS_SECONDS))).cast("timestamp_ntz")

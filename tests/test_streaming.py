@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from cairn.operators import events as ev
 from cairn.plans.event_jobs import clean_pings
@@ -29,15 +30,57 @@ def _drops(spark, tmp_path):
 
 def test_alert_stream_equals_batch_after_restart(spark, tmp_path):
     batch, src = _drops(spark, tmp_path)
-    w = tmp_path / "w"
+    out, checkpoint = str(tmp_path / "alerts"), str(tmp_path / "chk")
+    detectors.alerts_stream(spark, src, out, checkpoint, max_files=1)
+    assert detectors.found_events(spark, out, ev.ALERT_COLUMNS).collect() == []
     for _ in range(2):
-        detectors.alerts_stream(spark, src, str(w / "store"), str(w / "alerts"), str(w / "chk"), max_files=1)
-    got = detectors.flush_alerts(spark, str(w / "store"), str(w / "alerts")).collect()
+        detectors.finish(spark, checkpoint)
+        detectors.alerts_stream(spark, src, out, checkpoint, max_files=1)
+    got = detectors.found_events(spark, out, ev.ALERT_COLUMNS).collect()
     exp = ev.offtrack_alerts(batch).select(*ev.ALERT_COLUMNS).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, exp))
     assert len(exp) == 4
 
 
+def _long_hike(spark, tmp_path, seed):
+    """Made-up reports of three days: late, resent, without a flag or a position, with long stays at one spot."""
+    draw = random.Random(seed)
+    t0, rows = dt.datetime(2025, 11, 11), []
+    for device in ("d1", "d2", "d3"):
+        minute, off, spot = 0, False, 0
+        while minute < 3 * 24 * 60:
+            spot += 1
+            off = not off if draw.random() < 0.7 else None
+            for _ in range(draw.choice([1, 2, 3, 19, 20, 30])):
+                minute += draw.randrange(1, 60)
+                ts = t0 + dt.timedelta(minutes=minute, microseconds=draw.randrange(3))
+                lat = None if draw.random() < 0.03 else -6.0 - spot / 100
+                late = dt.timedelta(minutes=draw.choice([0, 0, 0, 5, 300, 719]))
+                rows += [("t", device, ts, 105.0, lat, 50.0, False, "cerah", off, ts + late)] * draw.choice([1, 1, 1, 2])
+    rows.sort(key=lambda r: r[-1])
+    step = len(rows) // 5 + 1
+    for n in range(5):
+        spark.createDataFrame(rows[n * step:(n + 1) * step], SCHEMAS["pings"]).coalesce(1).write.parquet(str(tmp_path / "in" / f"drop{n}"))
+    return spark.createDataFrame(rows, SCHEMAS["pings"]), str(tmp_path / "in" / "drop*")
+
+
+def test_device_streams_equal_batch_rules_on_late_reports(spark, tmp_path):
+    batch, src = _long_hike(spark, tmp_path, 5)
+    camp = spark.createDataFrame([(1, 1, "Pos 1", -6.05, 105.0)], SCHEMAS["waypoints"])
+    streams = {
+        "alerts": (lambda out, chk: detectors.alerts_stream(spark, src, out, chk, max_files=1), ev.offtrack_alerts(batch), ev.ALERT_COLUMNS),
+        "stuck": (lambda out, chk: detectors.stuck_stream(spark, src, camp, out, chk, max_files=1), ev.stuck_events(batch, camp), ev.EMERGENCY_COLUMNS)}
+    for name, (start, rule, columns) in streams.items():
+        out, checkpoint = str(tmp_path / name), str(tmp_path / f"{name}_chk")
+        start(out, checkpoint)
+        early = detectors.found_events(spark, out, columns).count()
+        detectors.finish(spark, checkpoint)
+        start(out, checkpoint)
+        got = sorted(map(str, detectors.found_events(spark, out, columns).collect()))
+        assert got == sorted(map(str, rule.select(*columns).collect()))
+        assert early
+
+
 def test_ingest_stream_equals_batch(spark, tmp_path):
     batch, src = _drops(spark, tmp_path)
     w = tmp_path / "i"
@@ -60,7 +103,7 @@ def test_alert_of_a_device_that_stops_reporting(spark, tmp_path):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
     try:
-        detectors.alerts_stream(spark, str(tmp_path / "in" / "drop*"), str(w / "store"), str(w / "alerts"), str(w / "chk"), max_files=1)
+        detectors.alerts_stream(spark, str(tmp_path / "in" / "drop*"), str(w / "alerts"), str(w / "chk"), max_files=1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [(r.device_id, r.timestamp) for r in spark.read.parquet(str(w / "alerts")).collect()] == [("lost", t0 + dt.timedelta(minutes=2))]
