@@ -12,12 +12,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.geo import EARTH_RADIUS_M, bearing_rad, destination, haversine_m
+from cairn.functions.geo import bearing_rad, destination, haversine_m
 from cairn.functions.text import name_key, name_key_nospace, strip_ws
+from cairn.operators.nearest import nearest_vertex
 from cairn.operators.ordered import with_following, with_previous, with_running
 from cairn.operators.proximity import distance_join
 from cairn.operators.segments import SEQ_BUCKET, build_segments, cumulative_distance
 from cairn.operators.waypoints import tag_waypoints
+from cairn.sources.tables import stored
 
 SUMMIT_RADIUS_M = 8.0
 POST_RADIUS_M = 200.0
@@ -162,34 +164,15 @@ def locate_along(devices: DataFrame, points: DataFrame, bucket_m: float = 500.0)
     return hit.unionByName(edge)
 
 
-def project_on_trail(snapped: DataFrame, points: DataFrame, band_m: float = 200.0) -> DataFrame:
+def project_on_trail(snapped: DataFrame, points: DataFrame) -> DataFrame:
     """Nearest vertex (by haversine) of the track each report snapped to, and metres along it.
 
-    `snapped` has device_id, timestamp, latitude, longitude, segment_id.  The
-    snapped segment's start vertex, h metres away, bounds the search: only
-    vertices of the same track within h metres can be nearer, and those lie
-    in latitude bands within h / R radians.  Reports and vertices meet on
-    (track_id, band), so each report sees only the few vertices of its bands.
+    `snapped` has device_id, timestamp, latitude, longitude, segment_id.
     """
-    cum = cumulative_distance(points).select("point_id", "track_id", "seq", "lat", "lon", "cum_m")
-    start = cum.select(F.col("point_id").alias("segment_id"), "track_id", F.col("lat").alias("_slat"),
-                       F.col("lon").alias("_slon"))
-    s = snapped.join(start, "segment_id").withColumn(
-        "_h", haversine_m("latitude", "longitude", "_slat", "_slon") * (1 + 1e-9) + 1e-6)
-    width = band_m / EARTH_RADIUS_M
-    lat_r = F.radians("latitude")
-    reach = F.col("_h") / F.lit(EARTH_RADIUS_M)
-    s = s.withColumn("_band", F.explode(F.sequence(F.floor((lat_r - reach) / width).cast("long"),
-                                                   F.floor((lat_r + reach) / width).cast("long"))))
-    v = cum.select("track_id", F.floor(F.radians("lat") / width).cast("long").alias("_band"),
-                   F.col("seq").alias("v_seq"), F.col("point_id").alias("v_id"),
-                   F.col("lat").alias("v_lat"), F.col("lon").alias("v_lon"), F.col("cum_m").alias("v_cum"))
-    j = s.join(v, ["track_id", "_band"]).withColumn("_d", haversine_m("latitude", "longitude", "v_lat", "v_lon"))
-    j = j.where(F.col("_d") <= F.col("_h"))
-    best = F.min(F.struct(F.col("_d"), F.col("v_seq"), F.col("v_id"), F.col("v_cum")))
-    return (j.groupBy("device_id", "timestamp", "track_id").agg(best.alias("_b"))
-            .select("device_id", "timestamp", "track_id", F.col("_b.v_seq").alias("seq"),
-                    F.col("_b._d").alias("dist_m"), F.col("_b.v_cum").alias("cum_m")))
+    vertices = stored(cumulative_distance(points).select("track_id", "lat", "lon", "seq", "point_id", "cum_m"), "vertices")
+    own_track = vertices.select(F.col("point_id").alias("segment_id"), "track_id")
+    return nearest_vertex(snapped.join(own_track, "segment_id"), vertices).select(
+        "device_id", "timestamp", "track_id", "vertex.seq", "dist_m", "vertex.cum_m")
 
 
 def posts_near_trail(points: DataFrame, waypoints: DataFrame, radius_m: float = POST_RADIUS_M) -> DataFrame:
