@@ -2,8 +2,9 @@
 
 Every element with text is hashed by its name and words, in the article as well as around it. Per host, Spark counts on how
 many different pages each hash occurs, and at which places. Elements that recur at the same place are part of the site's
-template and are deleted; what pages quote here and there stays. Elements whose name or class says that they are not part
-of the article are deleted too. Where a page marks its article, only that is read.
+template and are deleted; what pages quote here and there stays, and so do sentences that are as common on other sites.
+Elements whose name or class says that they are not part of the article are deleted too. Where a page marks its article, only
+that is read.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from cairn.llm.graph import saved
 from cairn.llm.text import slices
 
 LEAST_PAGES = 5
+# A part that is so many times more common on a host than on the others belongs to that host.
+TIMES_MORE = 10
+# So many hosts may be addresses of one site.
+MIRRORS = 3
 
 #: Elements whose content is raw text up to their end tag.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
@@ -45,7 +50,8 @@ _NAMED = set("""
     """.split())
 #: Asides that some pages wrap around everything, such as one form for the whole page.
 _WRAPPING = {"nav", "menu", "aside", "footer", "header", "form", "dialog"}
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+# A quote opens a value only after "=", so a stray one doesn't swallow what follows.
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|$)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s\"'/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
 
@@ -283,7 +289,8 @@ def main_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """The main text of every page (page_id, url, html): page_id, url, text, n_chars.
 
     An element belongs to a host's template when it recurs at one place on ``least_pages`` or more of its pages, however many
-    the host has, and at least half of the pages that have it have it there. Copies of a page, and pages with the same title,
+    the host has, and at least half of the pages that have it have it there. If more than three hosts have it, it must also
+    stand on half of this host's pages or be ten times as common here as on the others. Copies of a page, and pages with the same title,
     headings and longest block, count once. Pages without url have no host and lose no template elements. Null and empty pages have the
     empty text. Repeated rows are returned each; other columns are not read.
     """
@@ -293,10 +300,20 @@ def main_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
                   .mapInArrow(_hash_pages, "host string, content bigint, article bigint, elements array<bigint>, places array<bigint>")
                   .dropDuplicates(["host", "content"]), "elements")
     once = found.groupBy("host", "article").agg(F.min_by(F.struct("elements", "places"), "content").alias("page"))
-    often = (once.select("host", F.explode(F.arrays_zip("page.elements", "page.places")).alias("at"))
-             .groupBy("host", F.col("at.elements").alias("element"), F.col("at.places").alias("place")).agg(F.count("*").alias("n"))
-             .groupBy("host", "element").agg(F.max("n").alias("most"), F.sum(F.when(F.col("place") % 2 == 0, F.col("n"))).alias("pages"))
-             .where((F.col("most") >= least_pages) & (2 * F.col("most") >= F.col("pages"))).select("host", "element"))
+    places = saved(once.select("host", F.explode(F.arrays_zip("page.elements", "page.places")).alias("at"))
+                   .groupBy("host", F.col("at.elements").alias("element"), F.col("at.places").alias("place")).agg(F.count("*").alias("n")), "places")
+    on_pages = F.sum(F.when(F.col("place") % 2 == 0, F.col("n")))
+    recurring = (places.groupBy("host", "element").agg(F.max("n").alias("most"), on_pages.alias("pages"))
+                 .where((F.col("most") >= least_pages) & (2 * F.col("most") >= F.col("pages"))))
+    everywhere = (places.join(recurring.select("element").distinct(), "element", "left_semi")
+                  .groupBy("element", "host").agg(on_pages.alias("pages"))
+                  .groupBy("element").agg(F.count("*").alias("hosts"), F.sum("pages").alias("all_pages")))
+    hosts = saved(found.groupBy("host").agg(F.count_distinct("article").alias("of")), "pages-by-host")
+    total = hosts.agg(F.sum("of")).first()[0] or 0
+    usual_here = 2 * F.col("pages") >= F.col("of")
+    rare_elsewhere = F.col("pages") * (total - F.col("of")) >= TIMES_MORE * (F.col("all_pages") - F.col("pages")) * F.col("of")
+    often = (recurring.join(hosts, "host").join(everywhere, "element")
+             .where(usual_here | rare_elsewhere | (F.col("hosts") <= MIRRORS)).select("host", "element"))
     template = saved(found.select("host", "content", F.explode(F.array_distinct("elements")).alias("element")).join(often, ["host", "element"])
                      .groupBy("host", "content").agg(F.collect_set("element").alias("template")), "template")
     return (keyed.join(template, ["host", "content"], "left").select("page_id", "url", "html", "template")

@@ -93,6 +93,33 @@ def test_only_asides_are_left_out_of_a_page(page):
     assert " ".join(block_texts(article_parts(parse(page)), {}, set())) == "The story"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p title=it's>The story</p><p>We don't know</p></article>", "The story We don't know"),
+    ("<article><p>See <a href=\"x\"\">this</a> and <a title='a > b'>that</a></p></article>", "See this and that"),
+])
+def test_stray_quotes_in_tags(page, text):
+    assert " ".join(block_texts(article_parts(parse(page)), {}, set())) == text
+
+
+def test_sentences_that_many_hosts_share_are_no_template(spark):
+    # Made-up pages: one in four of every host has the same quote, after as many paragraphs as the host's number says.
+    def page(host: int, i: int) -> str:
+        body = [f"<p>Part {k} of {host} {i}</p>" for k in range(6)]
+        if i % 4 == 0:
+            body.insert(host, "<p>Nothing ventured, nothing gained</p>")
+        line = f"<p>Write to host {host}</p>" if i % 4 == 1 else ""
+        return f"<article><h1>Story {host} {i}</h1>{''.join(body)}{line}<p>All rights reserved</p></article>"
+
+    rows = [(100 * h + i, f"http://h{h}.example/{i}", page(h, i)) for h in range(6) for i in range(40)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    for h in range(6):
+        for i in range(40):
+            body = [f"Part {k} of {h} {i}" for k in range(6)]
+            if i % 4 == 0:
+                body.insert(h, "Nothing ventured, nothing gained")
+            assert got[100 * h + i] == " ".join([f"Story {h} {i}", *body])
+
+
 def test_templates_are_told_from_quotes_by_their_place(spark):
     def page(i: int) -> str:
         story = [f"<p>Part {k} of story {i}</p>" for k in range(i % 7 + 1)]
