@@ -4,9 +4,10 @@ Each word starts one window of up to five words, padded with nulls where its pie
 are counted; a ROLLUP over their columns adds them up to the counts of all shorter phrases, since a phrase of k words starts
 exactly the windows that have it as their first k columns.
 
-A phrase can't occur more often than any pair of words in it. A first reading therefore counts words and pairs in a table of
-fixed size, where different ones may share a place and so never come out too low; windows then end before a pair that can't
-reach the least count. That changes no count which is asked for, and leaves far fewer different windows.
+A phrase can't occur more often than a shorter one in it. Two earlier readings therefore count words and pairs, then the longer
+phrases made of frequent pairs, in tables of fixed size, where different ones may share a place and so never come out too
+low. Windows end where the phrase so far can't reach the least count. That changes no count which is asked for, and leaves far
+fewer different windows.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 COUNTERS = 1 << 24
 BLOCK = 1 << 18
 CHUNK_BYTES = 8 << 20
+HELD_ROWS = 1 << 20
 _IS_BREAK = byte_set(BREAKS)
 _IS_SPACE = byte_set(b" \t" + BREAKS)
 _COLUMNS = [f"w{i}" for i in range(1, WORDS + 1)]
@@ -43,22 +46,49 @@ def _words_and_joints(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndar
     return words, words.hashes + language[owner], joint
 
 
-def _places(hashes: np.ndarray, joint: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where words, and the pairs that they start, are counted."""
-    pairs = hashes[:-1] * np.uint64(3) + mix(hashes[1:])
-    return tuple((mix(h) & np.uint64(counters - 1)).astype(np.int64) for h in (hashes, np.append(pairs, np.uint64(0))))
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    """A code for each word with the next one."""
+    return mix(np.append(hashes[:-1] * np.uint64(3) + mix(hashes[1:]), np.uint64(0)))
 
 
-def _count(counters: int):
-    """The counts of one task, in blocks: places counted, and how often."""
+def _places(codes: np.ndarray, counters: int) -> np.ndarray:
+    return (mix(codes) & np.uint64(counters - 1)).astype(np.int64)
+
+
+def _longer(hashes: np.ndarray, goes_on: np.ndarray, counters: int, often: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For three words and more: the length, where phrases start whose pairs are frequent, and the places that count them.
+
+    With ``often``, only phrases whose places are marked in it, at this length and at the shorter ones.
+    """
+    starts = np.flatnonzero(goes_on)
+    codes = _pairs(hashes)[starts]
+    for k in range(3, WORDS + 1):
+        longer = goes_on[starts + k - 2]
+        starts = starts[longer]
+        codes = mix(codes[longer] * np.uint64(7) + hashes[starts + k - 1])
+        places = _places(codes, counters)
+        if often is not None:
+            kept = often[places]
+            starts, codes, places = starts[kept], codes[kept], places[kept]
+        yield k, starts, places
+
+
+def _count(counters: int, pairs=None):
+    """The counts of one task in blocks: of words and pairs, or of longer phrases once ``pairs`` tells which pairs are frequent."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.uint32)
+        frequent = None if pairs is None else _table(pairs, counters)
         for batch in slices(batches, "text"):
             _, hashes, joint = _words_and_joints(batch)
-            if len(hashes):
-                single, pair = _places(hashes, joint, counters)
-                np.add.at(counts, single, np.uint32(1))
+            if not len(hashes):
+                continue
+            pair = _places(_pairs(hashes), counters)
+            if frequent is None:
+                np.add.at(counts, _places(hashes, counters), np.uint32(1))
                 np.add.at(counts, pair[joint], np.uint32(1))
+            else:
+                for _, _, places in _longer(hashes, joint & frequent[pair], counters):
+                    np.add.at(counts, places, np.uint32(1))
         for at in range(0, counters, BLOCK):
             part = counts[at:at + BLOCK]
             if part.any():
@@ -84,37 +114,61 @@ def _often(least: int, counters: int):
     return often
 
 
-def _windows(counters: int, often):
-    """Different windows of each stretch of text, with their number; columns after the end of a window are null."""
+def _table(often, counters: int) -> np.ndarray:
+    """The places marked in a broadcast of blocks of bits."""
+    table = np.zeros(counters, bool)
+    for at, bits in often.value:
+        part = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)[:counters]
+        table[at:at + len(part)] = part
+    return table
+
+
+def _summed(windows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    keys = ["lang", *_COLUMNS]
+    table = pa.Table.from_batches(windows).group_by(keys).aggregate([("n", "sum")])
+    return table.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
+
+
+def _windows(counters: int, pairs, phrases):
+    """Different windows of each task, with their number; columns after the end of a window are null."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(counters, bool)
-        for at, bits in often.value:
-            part = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)[:counters]
-            table[at:at + len(part)] = part
+        held, rows = [], 0
+        for batch in of_stretches(batches):
+            held.append(batch)
+            rows += batch.num_rows
+            if rows > HELD_ROWS:
+                held = _summed(held)
+                if sum(b.num_rows for b in held) > HELD_ROWS // 2:
+                    yield from held
+                    held = []
+                rows = sum(b.num_rows for b in held)
+        if held:
+            yield from _summed(held)
+
+    def of_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, longer = _table(pairs, counters), _table(phrases, counters)
         for batch in slices(batches, "text", CHUNK_BYTES):
             words, hashes, joint = _words_and_joints(batch)
             if not len(hashes):
                 continue
-            single, pair = _places(hashes, joint, counters)
             _, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-            goes_on = joint & table[pair]
-            code = np.full((WORDS, len(hashes)), -1, np.int64)
-            code[0] = np.where(table[single], word, -1)
-            inside = np.ones(len(hashes), bool)
-            for k in range(1, WORDS):
-                inside[:len(hashes) - k + 1] &= goes_on[k - 1:]
-                inside[max(0, len(hashes) - k):] = False
-                code[k, :len(hashes) - k] = np.where(inside[:len(hashes) - k], word[k:], -1)
+            word = word.astype(np.int32)
+            goes_on = joint & frequent[_places(_pairs(hashes), counters)]
+            window = np.full((WORDS, len(hashes)), -1, np.int32)
+            window[0] = np.where(frequent[_places(hashes, counters)], word, -1)
+            window[1, :-1] = np.where(goes_on[:-1], word[1:], -1)
+            for k, starts, _ in _longer(hashes, goes_on, counters, longer):
+                window[k - 1, starts] = word[starts + k - 1]
             key = mix(hashes - words.hashes)  # the language
-            for column in code:
-                key = mix(key * np.uint64(7) + column.view(np.uint64))
+            for column in window:
+                key = mix(key * np.uint64(7) + column.astype(np.uint64))
             _, one, count = np.unique(key, return_index=True, return_counts=True)
             data = lowered(words.data)
             names = pa.array([data[a:b].tobytes() for a, b in zip(words.starts[first], words.ends[first])], pa.binary()).cast(pa.string())
             owner = words.owner()[one]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang").take(pa.array(owner)),
-                 *(names.take(pa.array(c[one], mask=c[one] < 0)) for c in code), pa.array(count)], ["lang", *_COLUMNS, "n"])
+                 *(names.take(pa.array(c[one], mask=c[one] < 0)) for c in window), pa.array(count)], ["lang", *_COLUMNS, "n"])
     return found
 
 
@@ -124,12 +178,16 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, counters: int = COU
     One more row per language, with no words, counts all its words.
     """
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).withColumn("language", F.xxhash64("lang"))
-    blocks = (texts.mapInArrow(_count(counters), "at bigint, counts binary").repartition("at")
-              .mapInArrow(_often(least, counters), "at bigint, often binary"))
-    # One bit for each counter, whatever the number of documents.
-    often = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in blocks.collect()])
+
+    def often(count) -> Broadcast:
+        blocks = texts.mapInArrow(count, "at bigint, counts binary").repartition("at").mapInArrow(_often(least, counters), "at bigint, often binary")
+        # One bit for each counter, whatever the number of documents.
+        return docs.sparkSession.sparkContext.broadcast([tuple(r) for r in blocks.collect()])
+
+    pairs = often(_count(counters))
+    phrases = often(_count(counters, pairs))
     columns = ", ".join(f"{c} string" for c in _COLUMNS)
-    windows = texts.mapInArrow(_windows(counters, often), f"lang string, {columns}, n bigint")
+    windows = texts.mapInArrow(_windows(counters, pairs, phrases), f"lang string, {columns}, n bigint")
     distinct = windows.groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
     sums = distinct.rollup("lang", *_COLUMNS).agg(F.sum("n").alias("a"), F.grouping_id().alias("summed"))
     length = WORDS - F.length(F.regexp_replace(F.bin("summed"), "0", ""))
@@ -154,7 +212,7 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = LEAST_COUNT, con
     Ties go to the more frequent phrase, then by the phrase's bytes. A null language counts as ``und``; null and empty texts
     have no words. Repeated rows count again. Columns other than text and lang are not read.
 
-    ``counters`` (a power of two) sizes the table that leaves out rare pairs early; it affects speed, never results.
+    ``counters`` (a power of two) sizes the tables that leave out rare phrases early; it affects speed, never results.
     """
     counts = saved(phrase_counts(docs, least, counters), "phrase-counts")
     phrases = counts.where(F.size("words") > 1)
