@@ -2,10 +2,9 @@
 
 A scaled value is (x - center) / scale.  A scale of 0 becomes 1, so a constant
 feature scales to 0.  Quartiles interpolate linearly between order statistics
-(position p * (n - 1)).  Exact quartiles are found without sorting the whole
-column on one task: approximate quartiles bracket each wanted order statistic,
-rows below the bracket are only counted, and only the few rows inside it are
-sorted.
+(position p * (n - 1)).  Exact quartiles are found by counting alone: approximate
+quartiles bracket each wanted order statistic, and a few passes of histograms
+narrow the bracket to one value.
 """
 
 from __future__ import annotations
@@ -27,6 +26,9 @@ ALL_FEATURES = FEATURE_SETS["all"]
 QUARTILES = (0.25, 0.5, 0.75)
 # Accuracy of the quantile sketches: rank error at most n / ACCURACY.
 ACCURACY = 10000
+# Bins between the ends of a bracket.
+BINS = 1024
+_LARGEST = 1.7e308
 
 
 def complete_rows(df: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
@@ -37,74 +39,77 @@ def complete_rows(df: DataFrame, features: Sequence[str] = ALL_FEATURES) -> Data
     return df.where(cond)
 
 
-def _order_statistic(rank: int, lo: float, hi: float, counts: tuple[int, int, int],
-                     inside: list[float]) -> float | None:
-    """Value of 0-based `rank` from the rows below, equal to lo, inside and equal to hi; None if outside."""
-    below, at_lo, at_hi = counts
-    r = rank - below
-    if r < 0:
-        return None
-    if r < at_lo:
-        return lo
-    r -= at_lo
-    if r < len(inside):
-        return inside[r]
-    r -= len(inside)
-    return hi if r < at_hi else None
+def _number(feature: str) -> Column:
+    x = F.col(feature).cast("double")
+    return F.when(~F.isnan(x), x)
+
+
+def _bin(x: Column, lo: float, hi: float) -> Column:
+    """Number of the bin of `x`: those below, at, between (BINS of them), at and above the bracket's ends, in order."""
+    a, b = max(lo, -_LARGEST), min(hi, _LARGEST)
+    half = 0.5 if math.isinf(b - a) else 1.0
+    width = b * half - a * half
+    between = F.least(F.floor((x * half - F.lit(a * half)) / F.lit(width) * BINS), F.lit(BINS - 1)) if width > 0 else F.lit(0)
+    return (F.when(x < F.lit(lo), -2).when(x == F.lit(lo), -1).when(x > F.lit(hi), BINS + 1).when(x == F.lit(hi), BINS)
+            .otherwise(between)).cast("int")
+
+
+def order_statistics(df: DataFrame, ranks: dict[str, set[int]], brackets: dict[tuple[str, int], tuple[float, float]]) -> dict[tuple[str, int], float]:
+    """The value at each 0-based rank of each feature, found by counting.
+
+    `brackets` guesses the values between which each (feature, rank) lies. Every pass counts the rows in bins across the
+    brackets; the bin that holds the rank is the next bracket, until it holds a single value. A wrong guess only costs a
+    pass, and no task or driver holds more than the bins.
+    """
+    open_ranks = {(f, r): brackets[f, r] for f, own in ranks.items() for r in own}
+    found: dict[tuple[str, int], float] = {}
+    while open_ranks:
+        asked = sorted({(f, *ends) for (f, _), ends in open_ranks.items()})
+        bins = F.array(*[F.struct(F.lit(i).alias("ask"), _bin(_number(f), lo, hi).alias("bin"), _number(f).alias("x")) for i, (f, lo, hi) in enumerate(asked)])
+        counted = (df.select(F.explode(bins).alias("b")).where("b.x is not null").groupBy("b.ask", "b.bin")
+                   .agg(F.count("*").alias("n"), F.min("b.x").alias("lo"), F.max("b.x").alias("hi")).collect())
+        histograms: dict[int, list] = {}
+        for row in sorted(counted, key=lambda r: (r["ask"], r["bin"])):
+            histograms.setdefault(row["ask"], []).append(row)
+        for (f, rank), ends in list(open_ranks.items()):
+            below = 0
+            for row in histograms[asked.index((f, *ends))]:
+                below += row["n"]
+                if rank < below:
+                    break
+            if row["lo"] == row["hi"]:
+                found[f, rank] = row["lo"]
+                del open_ranks[f, rank]
+            else:
+                open_ranks[f, rank] = row["lo"], row["hi"]
+    return found
 
 
 def exact_quantiles(df: DataFrame, features: Sequence[str], probs: Sequence[float] = QUARTILES,
                     accuracy: int = ACCURACY) -> dict[str, list[float]]:
-    """Exact linearly interpolated quantiles of each feature (nulls ignored)."""
-    x = {f: F.col(f).cast("double") for f in features}
-    n_row = df.agg(*[F.count(x[f]).alias(f"n_{f}") for f in features],
-                   *[F.percentile_approx(x[f], [min(1.0, max(0.0, p + s * 2.0 / accuracy))
-                                                for p in probs for s in (-1, 1)], accuracy).alias(f"a_{f}")
-                     for f in features]).collect()[0]
-    aggs = []
-    ends: dict[tuple[str, int], tuple[float, float]] = {}
+    """Exact linearly interpolated quantiles of each feature (nulls and NaN ignored)."""
+    x = {f: _number(f) for f in features}
+    around = [min(1.0, max(0.0, p + s * 2.0 / accuracy)) for p in probs for s in (-1, 1)]
+    first = df.agg(*[F.count(x[f]).alias(f"n_{f}") for f in features],
+                   *[F.percentile_approx(x[f], around, accuracy).alias(f"a_{f}") for f in features]).collect()[0]
+    ranks: dict[str, set[int]] = {f: set() for f in features}
+    brackets = {}
     for f in features:
-        br = n_row[f"a_{f}"] or []
-        for j in range(len(probs)):
-            if len(br) < 2 * len(probs):
-                lo, hi = -math.inf, math.inf
-            else:
-                lo, hi = br[2 * j], br[2 * j + 1]
-            # Ties at the bracket ends are only counted, so a column that is mostly one value
-            # (a zero rate, say) still sends just the few values strictly inside the bracket.
-            aggs.append(F.count_if(x[f] < F.lit(lo)).alias(f"b_{f}_{j}"))
-            aggs.append(F.count_if(x[f] == F.lit(lo)).alias(f"lo_{f}_{j}"))
-            aggs.append((F.count_if(x[f] == F.lit(hi)) if hi != lo else F.lit(0)).alias(f"hi_{f}_{j}"))
-            aggs.append(F.array_sort(F.collect_list(F.when((x[f] > F.lit(lo)) & (x[f] < F.lit(hi)), x[f])))
-                        .alias(f"v_{f}_{j}"))
-            ends[(f, j)] = (lo, hi)
-    r = df.agg(*aggs).collect()[0] if aggs else None
-    out: dict[str, list[float]] = {}
-    fallback = []
-    for f in features:
-        n = n_row[f"n_{f}"]
-        vals = []
         for j, p in enumerate(probs):
-            if n == 0:
-                vals.append(None)
-                continue
-            h = p * (n - 1)
-            k0 = int(math.floor(h))
-            k1 = min(k0 + 1, n - 1)
-            lo, hi = ends[(f, j)]
-            counts = (r[f"b_{f}_{j}"], r[f"lo_{f}_{j}"], r[f"hi_{f}_{j}"])
-            v0, v1 = _order_statistic(k0, lo, hi, counts, r[f"v_{f}_{j}"]), \
-                _order_statistic(k1, lo, hi, counts, r[f"v_{f}_{j}"])
-            if v0 is None or v1 is None:
-                fallback.append(f)
-                break
-            vals.append(v0 + (h - k0) * (v1 - v0))
-        out[f] = vals
-    if fallback:
-        row = df.agg(*[F.percentile(x[f], list(probs)).alias(f) for f in fallback]).collect()[0]
-        for f in fallback:
-            out[f] = list(row[f])
-    return out
+            at = p * (first[f"n_{f}"] - 1)
+            for rank in {math.floor(at), math.ceil(at)} if first[f"n_{f}"] else ():
+                ranks[f].add(rank)
+                brackets[f, rank] = tuple(first[f"a_{f}"][2 * j:2 * j + 2])
+    values = order_statistics(df, ranks, brackets)
+
+    def quantile(f: str, p: float) -> float | None:
+        if not first[f"n_{f}"]:
+            return None
+        at = p * (first[f"n_{f}"] - 1)
+        low, high = values[f, math.floor(at)], values[f, math.ceil(at)]
+        return low if low == high else low + (at - math.floor(at)) * (high - low)
+
+    return {f: [quantile(f, p) for p in probs] for f in features}
 
 
 def approx_quantiles(df: DataFrame, features: Sequence[str], probs: Sequence[float] = QUARTILES,

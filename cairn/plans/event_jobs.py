@@ -9,7 +9,7 @@ from cairn.functions.text import name_key
 from cairn.operators import events as ev
 from cairn.operators.features import distinct_emergencies, ping_reports
 from cairn.operators.weather import attach_weather, expected_arrivals, expected_progress
-from cairn.sources.tables import merge_append, new_output_dir, read_table, stored
+from cairn.sources.tables import merge_append, new_output_dir, read_if_exists, read_table, stored
 
 PING_TABLE_COLUMNS = ["device_id", "timestamp", "track_id", "longitude", "latitude", "battery_level",
                       "emergency_status", "condition", "off_track", "received_at", "date"]
@@ -87,7 +87,8 @@ def ingest_pings(spark: SparkSession, data_dir: str, table_path: str | None = No
     good, bad = clean_pings(read_table(spark, data_dir, "pings"))
     merge_append(good, table_path, ["device_id", "timestamp"], partition_by=["date"])
     merge_append(bad, quarantine_path, ["device_id", "timestamp"], partition_by=["date"])
-    return spark.read.parquet(table_path).select(*PING_TABLE_COLUMNS)
+    table = read_if_exists(spark, table_path)
+    return (good.limit(0) if table is None else table).select(*PING_TABLE_COLUMNS)
 
 
 def registered_emergencies(emergencies: DataFrame, devices: DataFrame) -> DataFrame:

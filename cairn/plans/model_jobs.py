@@ -9,6 +9,7 @@ session (training is seeded, so a rerun would give the same model).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -34,7 +35,8 @@ METRICS = ("silhouette", "calinski_harabasz", "davies_bouldin")
 # Days whose models may be trained at the same time.
 DAILY_JOBS = 4
 
-_TRAINED: dict[tuple[str, str], str] = {}
+_TRAINED: dict = {}
+_LOG = logging.getLogger(__name__)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -97,7 +99,8 @@ def daily_training_runs(spark: SparkSession, data_dir: str, first: str = "2025-1
     """Train the difficulty model on each day's pings and emergencies and rate every run.
 
     All events are snapped once and counted per segment and day.  A day without reports, or with too few different
-    segments for three clusters, gives a failed run.  Writes the bundle of every other day under `date=<day>/`.
+    segments for three clusters, gives a failed run; so does one whose training raises an error, which is logged and doesn't
+    stop the others.  Writes the bundle of every other day under `date=<day>/`.
     """
     out = out_dir or new_output_dir(spark, "daily_training")
     points, pings, emergencies = (read_table(spark, data_dir, t) for t in ("track_points", "pings", "emergencies"))
@@ -112,12 +115,16 @@ def daily_training_runs(spark: SparkSession, data_dir: str, first: str = "2025-1
 
     def run(date: dt.date):
         feats = features_from_counts(segments, counts.where(F.col("day") == date).drop("day")).persist()
+        n_fitted = None
         try:
             fitted = complete_rows(feats)
             n_fitted = fitted.count()
             ok = (reports.get(date, 0) > 0 and n_fitted > CLUSTERS
                   and fitted.select(*ALL_FEATURES).distinct().limit(CLUSTERS).count() == CLUSTERS)
             return n_fitted, _fit_and_rate(spark, feats, f"{out}/date={date}", 300) if ok else None
+        except Exception:
+            _LOG.exception("training on %s failed", date)
+            return n_fitted, None
         finally:
             feats.unpersist()
 
@@ -218,7 +225,7 @@ def fit_scalers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and scale of each feature under the standard, min-max and robust scalers."""
     feats = complete_rows(feature_table(spark, data_dir))
     stats = fit_scalers(feats, ALL_FEATURES)
-    rows = [(s, f, float(c), float(v)) for s, fs in stats.items() for f, (c, v) in fs.items()]
+    rows = [(s, f, float(c), float(v)) for s, fs in stats.items() for f, (c, v) in fs.items() if c is not None]
     return spark.createDataFrame(rows, "scaler string, feature string, center double, scale double")
 
 
@@ -231,6 +238,8 @@ def approx_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for f in ALL_FEATURES:
         q1, med, q3 = q[f]
+        if med is None:  # no segment has all features
+            continue
         iqr = q3 - q1
         rows.append((f, float(q1), float(med), float(q3), float(iqr if iqr != 0 else 1.0)))
     return spark.createDataFrame(rows, "feature string, q1 double, median double, q3 double, iqr double")
@@ -306,7 +315,7 @@ def _grid_search(spark: SparkSession, data_dir: str, grid, name: str, out_dir: s
         save_model(spark, model, f"{out}/model")
         model.predict(feature_table(spark, data_dir)).select("segment_id", "cluster", "distance") \
             .write.parquet(f"{out}/labelled")
-    _TRAINED[(spark.sparkContext.applicationId, f"{name}:" + data_dir)] = out
+    _TRAINED[name, input_state(spark, data_dir)] = out
     return spark.read.parquet(f"{out}/trials").select(*TRIAL_COLUMNS)
 
 
@@ -326,7 +335,7 @@ def small_grid_tune(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def rank_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best trials of the full grid search by silhouette (earliest trial on ties)."""
-    key = (spark.sparkContext.applicationId, "tuning:" + data_dir)
+    key = ("tuning", input_state(spark, data_dir))
     path = _TRAINED.get(key)
     if path is None or not _exists(spark, f"{path}/trials"):
         tune_difficulty_model(spark, data_dir)

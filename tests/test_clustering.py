@@ -60,6 +60,18 @@ def test_exact_quantiles_with_heavy_ties(spark, monkeypatch, zeros):
     assert got == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])), abs=1e-12)
 
 
+def test_order_statistics_after_wrong_guesses(spark):
+    from cairn.operators.scaling import order_statistics
+
+    rng = np.random.default_rng(8)
+    vals = np.concatenate([rng.normal(size=3000) * 10.0 ** rng.integers(-6, 7, 3000), [1.7e308, -1.7e308, 5e-324, 0.0, -0.0, 0.0], np.arange(50.0)])
+    df = spark.createDataFrame([(float(v),) for v in vals] + [(None,), (float("nan"),)], "v double")
+    ranks = {0, 1, 700, 1500, 2500, len(vals) - 1}
+    guesses = {("v", r): ends for r, ends in zip(sorted(ranks), [(5.0, 9.0), (0.0, 0.0), (-1e300, 1e300), (3.0, 4.0), (-7.0, -6.0), (0.0, 1.0)])}
+    found = order_statistics(df, {"v": ranks}, guesses)
+    assert found == {("v", r): np.sort(vals)[r] for r in ranks}
+
+
 def test_metrics_worked_case(spark):
     df = _x(spark, [0, 2, 10, 14], [0, 0, 1, 1])
     assert silhouettes(df, [2])[0] == pytest.approx(0.720299, abs=1e-6)
