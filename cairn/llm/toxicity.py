@@ -25,8 +25,9 @@ from cairn.llm.text import slices
 #: Cyrillic and Greek letters that look like the Latin letters below them.
 _LOOKALIKES = str.maketrans("авеіјкмнорсѕтухԁɡαβεικνορτυχ",
                             "abeijkmhopcstyxdgabeikvoptux")
-#: Digits and signs written in place of letters.
-_DIGITS = str.maketrans("013457@$!", "oieastasi")
+#: Digits and signs written in place of letters; "!" only before another letter, as it ends sentences too.
+_DIGITS = str.maketrans("013457@$", "oieastas")
+_MARKS = re.compile(r"!+(?=[^\W_])")
 _GAPS = re.compile(r"[\W_]+")
 
 SAMPLE_DOCS = 20_000
@@ -38,6 +39,7 @@ PURITY = 0.9
 def fold(text: str | None) -> str:
     """Lower-case words joined by single spaces, with a space on either side, look-alikes and digits folded."""
     folded = (text or "").lower().translate(_LOOKALIKES).translate(_DIGITS)
+    folded = _MARKS.sub(lambda found: "i" * len(found[0]), folded)
     return f" {_GAPS.sub(' ', folded).strip()} "
 
 
