@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.geo import bearing_rad, destination, haversine_m
-from cairn.functions.text import name_key, name_key_nospace, strip_ws
+from cairn.functions.text import name_key, strip_ws
 from cairn.operators.nearest import nearest_vertex
 from cairn.operators.ordered import with_following, with_previous, with_running
 from cairn.operators.proximity import distance_join
-from cairn.operators.segments import SEQ_BUCKET, build_segments, cumulative_distance
+from cairn.operators.segments import SEQ_BUCKET, cumulative_distance
 from cairn.operators.waypoints import tag_waypoints
 from cairn.sources.tables import stored
 
