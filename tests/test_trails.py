@@ -56,7 +56,7 @@ def _unique_names_brute(names):
 
 
 def test_unique_track_names_match_brute_force(spark):
-    names = ["A", "A", None, "A_1", "  ", "A", "track_no_name_3", "B\n", "B", "a", "A_1"]
+    names = ["A", "A", None, "A_1", "  ", "A", "track_no_name_3", "B\n", "B", "a", "A_1", "East\nridge", "East\nridge", "East\nridge_1"]
     pts = _pts(spark, [(10 + i, n, [(0.0, 0.0)]) for i, n in enumerate(names)])
     got = {r.track_id: r.unique_name for r in tr.unique_track_names(pts).collect()}
     assert [got[10 + i] for i in range(len(names))] == _unique_names_brute(names)
