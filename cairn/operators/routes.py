@@ -2,7 +2,8 @@
 
 Keyword matching is substring search.  Instead of testing every (plan, track)
 pair, track keys are cut into their substrings of the lengths the keywords
-have, and words meet tracks in an equi-join on that substring.
+have.  Each list of keywords looks up its rarest word only, in an equi-join on
+that substring, and the other words are tested on the tracks found.
 """
 
 from __future__ import annotations
@@ -39,29 +40,31 @@ def match_tracks(plans: DataFrame, points: DataFrame) -> DataFrame:
     tracks = track_names(points).select("track_id", name_key_nospace("track").alias("key")).where(
         F.col("key").isNotNull())
     pw = plan_words(plans)
-    words = pw.select("plan_id", F.size("words").alias("n_words"),
-                      F.posexplode("words").alias("wpos", "word"))
+    asked = pw.where("words is not null").select("words").distinct()  # plans with the same words are looked up once
+    words = asked.select("words", F.explode("words").alias("word"))
     lengths = [r[0] for r in words.select(F.length("word")).distinct().collect()]
     if lengths:
         subs = substrings(tracks, "key", lengths, ["track_id"])
-        hits = words.join(subs, words["word"] == subs["sub"]).select("plan_id", "n_words", "wpos", "track_id")
-        cand = (hits.groupBy("plan_id", "track_id", "n_words").agg(F.count_distinct("wpos").alias("_m"))
-                .where(F.col("_m") == F.col("n_words")).select("plan_id", "track_id"))
+        counts = subs.join(words.select("word").distinct(), F.col("sub") == F.col("word"), "left_semi").groupBy("sub").count()
+        rarest = (words.join(counts, F.col("word") == F.col("sub"), "left").groupBy("words")
+                  .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("tracks"), "word")).alias("_r"))
+                  .where("_r.tracks > 0").select("words", F.col("_r.word").alias("word")))
+        cand = rarest.join(subs, F.col("word") == F.col("sub")).select("words", "track_id")
     else:
-        cand = pw.select("plan_id", F.lit(None).cast("long").alias("track_id")).where(F.lit(False))
-    # A plan without words matches every named track, so its best is the lowest named track_id
+        cand = asked.select("words", F.lit(None).cast("long").alias("track_id")).where(F.lit(False))
+    # No words match every named track, so their best is the lowest named track_id
     # (a one-row side, broadcast).
     lowest = F.broadcast(tracks.agg(F.min("track_id").alias("track_id")).withColumn("_one", F.lit(1)))
-    empty = (pw.where(F.size("words") == 0).select("plan_id").withColumn("_one", F.lit(1))
-             .join(lowest, "_one").where(F.col("track_id").isNotNull()).select("plan_id", "track_id"))
-    cand = cand.unionByName(empty)
-    cand = cand.join(pw, "plan_id").join(tracks, "track_id")
+    empty = (asked.where(F.size("words") == 0).withColumn("_one", F.lit(1))
+             .join(lowest, "_one").where(F.col("track_id").isNotNull()).select("words", "track_id"))
+    cand = (cand.unionByName(empty).join(tracks, "track_id")
+            .where(F.forall("words", lambda w: F.col("key").contains(w))))
     in_order = F.expr(
         "aggregate(words, named_struct('p', 1, 'ok', true), (acc, w) -> "
         "named_struct('p', locate(w, key, acc.p) + length(w), 'ok', acc.ok AND locate(w, key, acc.p) > 0)).ok")
     cand = cand.withColumn("tier", F.when(in_order, F.lit(1)).otherwise(F.lit(2)))
-    best = cand.groupBy("plan_id").agg(F.min(F.struct("tier", "track_id")).alias("_b"))
-    return (plans.select("plan_id").join(best, "plan_id", "left")
+    best = cand.groupBy("words").agg(F.min(F.struct("tier", "track_id")).alias("_b"))
+    return (pw.join(best, "words", "left")
             .select("plan_id", F.col("_b.track_id").alias("track_id"), F.col("_b.tier").alias("tier")))
 
 

@@ -98,6 +98,16 @@ def test_match_tracks_and_build_routes(spark):
     assert [r.route for r in missing.collect()] == ["r3"]
 
 
+def test_common_and_repeated_keywords(spark):
+    names = {i: f"Gunung Trail {i:02d}" for i in range(1, 30)} | {40: "Trail of Gunung 07", 41: "lake", 42: None}
+    pts = _pts(spark, [(t, n, [(0.0, 0.0)]) for t, n in names.items()])
+    keywords = ["gunung trail 07", "trail gunung", "07 gunung", "Gunung  gunung", "gunung lake", " ", None, "trail gunung", "gunung 3"]
+    plans = spark.createDataFrame([(i, "r", i, k, False) for i, k in enumerate(keywords)], SCHEMAS["route_plans"])
+    got = {r.plan_id: (r.tier, r.track_id) for r in rt.match_tracks(plans, pts).collect()}
+    for i, k in enumerate(keywords):
+        assert got[i] == ((k is not None and _match_brute(k.lower().split(), names)) or (None, None)), k
+
+
 # A made-up GPX upload with two segments in one track, an unnamed track and a waypoint.
 GPX_DOC = """<?xml version="1.0"?>
 <gpx xmlns="http://www.topografix.com/GPX/1/1" version="1.1">
