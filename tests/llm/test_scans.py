@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -63,6 +64,51 @@ def test_licence_notices(spark):
     assert find_licences(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
 
+def _plain_search(text: str, notices: dict[str, str], dice: float) -> dict[str, float]:
+    """Every stretch of the text against every notice, word by word."""
+    split = lambda x: re.findall(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", x.lower())
+    words, spans, taken, best = split(text), [], set(), {}
+    for k, (name, notice) in enumerate(notices.items()):
+        known = split(notice)
+        own = set(zip(known, known[1:]))
+        for start in range(len(words) - 1):
+            stretch = words[start:start + len(known)]
+            pairs = set(zip(stretch, stretch[1:]))
+            score = 2 * len(pairs & own) / (len(pairs) + len(own))
+            if score >= dice and (stretch[0], stretch[1]) in own:
+                spans.append((-len(pairs & own), -score, start, start + len(stretch), k, name))
+    for _, score, start, end, _, name in sorted(spans):
+        if not taken & set(range(start, end)):
+            taken |= set(range(start, end))
+            best[name] = max(best.get(name, 0), -score)
+    return best
+
+
+def test_licences_equal_a_plain_search(spark):
+    draw = random.Random(9)
+    texts = []
+    for _ in range(60):  # made-up texts: notices with words lost, doubled or replaced, within running text
+        parts = []
+        for notice in draw.sample(list(NOTICES.values()), 2):
+            parts += ["the", "software"] * draw.randrange(3) + ["other"] * draw.randrange(4)
+            for word in notice.split():
+                parts += draw.choices([[word], [], [word, word], ["changed"]], [30, 1, 1, draw.randrange(4)])[0]
+        texts.append(draw.choice([" ", "\n", " # "]).join(parts))
+    found = {}
+    for r in find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect():
+        found.setdefault(r.doc_id, {})[r.licence] = r.dice
+    for i, text in enumerate(texts):
+        assert found.get(i, {}) == pytest.approx(_plain_search(text, NOTICES, 0.7)), text
+
+
+def test_licences_within_a_line(spark):
+    grant = NOTICES["MIT text"].partition("The above")[0]
+    rows = [(1, f"Our code is open. {NOTICES['Apache-2.0']} Please read on."), (2, f"Copyright 2020 A. Person. {grant} And so on for many more words."),
+            (3, "/* " + " ".join(NOTICES["BSD terms"].split()).replace("the ", "the\n * ") + " */"), (4, "The above list of conditions is met by the software.")]
+    found = {(r.doc_id, r.licence) for r in find_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {(1, "Apache-2.0"), (2, "MIT grant"), (3, "BSD terms")}
+
+
 def test_main_text(spark):
     page = lambda i: (f"<html><head><title>T{i}</title><style>p{{}}</style></head><body><nav><a href=/>Home</a></nav>"
                       f"<div class='intro'>Welcome to our site</div><div class=ad>Buy</div><div><h2>Story {i}</h2>"
