@@ -110,6 +110,17 @@ def test_blocked_silhouette_equals_brute_force(spark):
     assert n > 0 and abs(est - got[0]) <= max(0.05, 0.1 * abs(got[0]))
 
 
+def test_silhouette_with_empty_blocks_and_few_large_ones(spark):
+    from cairn.operators.quality import LARGEST_BLOCK, _block_count
+
+    x, lab = np.array([[0.0], [1.0], [2.5], [9.0], [10.0]]), np.array([0, 0, 0, 1, 1])
+    df = _x(spark, x[:, 0], [int(c) for c in lab])
+    assert silhouettes(df, [2], block=1)[0] == pytest.approx(_silhouette_brute(x, lab), abs=1e-12)
+    # Every block is copied to every other one, so their number must not follow the number of rows.
+    assert [_block_count(n, 2048) for n in (1, 5000, 50_000, 500_000)] == [1, 3, 16, 16]
+    assert _block_count(3_000_000, 2048) == -(-3_000_000 // LARGEST_BLOCK)
+
+
 def test_sampled_silhouette_keeps_small_clusters(spark):
     x = [[float(i % 50) / 50] for i in range(3000)] + [[1.5], [1.6]]
     lab = np.array([0] * 3000 + [1] * 2)
