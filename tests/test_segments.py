@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +138,16 @@ def test_feature_table_matches_oracle_sql(spark, small_dir):
             assert ((got[c] - exp[c]).abs().fillna(0) < 1e-9).all(), c
         else:
             assert (got[c] == exp[c]).all(), c
+
+
+def test_events_meet_few_candidates_in_a_dense_cell(spark):
+    from cairn.operators.snap import candidate_cells
+
+    rng = np.random.default_rng(6)
+    at = rng.uniform(0, 0.002, (1600, 2))
+    segs = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(at)], "segment_id long, lat double, lon double")
+    cells = spark.createDataFrame([(1, 1), (2, 1), (900, 1)], "_qx long, _qy long")
+    lists = [c for r in candidate_cells(cells, segs).collect() for c in r["_cands"]]
+    # The third cell is far from all starts. About 100 lie in each of the others, and 600 within a cell's diagonal of its centre.
+    assert len(lists) == 48 and all(lists)
+    assert max(map(len, lists)) < 100
