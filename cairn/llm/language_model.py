@@ -31,7 +31,8 @@ PRIOR = 0.5
 GATES = np.array([0, 1, 2, 3, 3, 3, 3, 3, 4])
 STEP_WORDS = 128
 RATE = 0.004
-SAMPLE_DOCS = 400
+# Passes over the texts that fit the mixing weights; a second one no longer changes scores noticeably.
+FIT_ROUNDS = 1
 
 
 @dataclass
@@ -148,18 +149,25 @@ class BitModel:
             odds.append(np.log(yes / (seen + PRIOR - yes)))
         return np.stack(odds), GATES[np.minimum(seen, 8).astype(np.int8)]
 
-    def fit_weights(self, column: pa.Array) -> None:
-        """Logistic regression for each gate on training texts, each decision judged by the counts without itself."""
+    def weight_step(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each gate, gradient and curvature of the log chance of training texts in the mixing weights.
+
+        Each decision is judged by the counts without itself.
+        """
         tokens = with_ends(find_words(column, lower=True))
         _, code = self.find(tokens.hashes)
         _, node, bit, slots = self.bits(code, self.contexts(tokens, code))
         x, gate = self.inputs(node, slots, bit)
-        for g in range(len(self.weights)):
-            xs, y, w = x[:, gate == g].astype(float), bit[gate == g], self.weights[g].copy()
-            for _ in range(12):
-                p = 1 / (1 + np.exp(-np.clip(w @ xs, -30, 30)))
-                w += np.linalg.solve((xs * (p * (1 - p))) @ xs.T + np.eye(3), xs @ (y - p) - (w - self.weights[g]))
-            self.weights[g] = w
+        odds = np.einsum("ij,ij->j", np.take(self.weights.T.astype(np.float32), gate, axis=1), x)
+        p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        missed, spread = bit - p, p * (1 - p)
+        size = len(self.weights)
+        gradient = np.stack([np.bincount(gate, missed * a, size) for a in x], axis=1)
+        curvature = np.zeros((size, len(x), len(x)))
+        for i, a in enumerate(x):
+            for j in range(i + 1):
+                curvature[:, i, j] = curvature[:, j, i] = np.bincount(gate, spread * a * x[j], size)
+        return gradient, curvature
 
     def log_chance(self, tokens: Tokens, code: np.ndarray) -> np.ndarray:
         """Natural log of the chance of each text's codes, with weights that adapt as a text is read."""
@@ -228,11 +236,39 @@ def _pieces(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
                                      ["piece", "counts"])
 
 
+def _weight_steps(shared):
+    """Sums of a task's gradients and curvatures, one value per row."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in slices(batches, "text"):
+            total = total + np.concatenate([a.ravel() for a in shared.value.weight_step(batch.column("text"))])
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "value"])
+    return summed
+
+
+def _fit_weights(model: BitModel, texts: DataFrame) -> None:
+    """Logistic regression of the mixing weights on every text, each round a Newton step from one pass."""
+    start = model.weights
+    for _ in range(FIT_ROUNDS):
+        shared = texts.sparkSession.sparkContext.broadcast(model)
+        sums = (texts.mapInArrow(_weight_steps(shared), "at bigint, value double").groupBy("at").agg(F.sum("value").alias("value"))
+                .orderBy("at").collect())
+        shared.destroy()
+        if sums:
+            gates, inputs = start.shape
+            gradient, curvature = np.split(np.array([r["value"] for r in sums]), [start.size])
+            step = np.linalg.solve(curvature.reshape(gates, inputs, inputs) + np.eye(inputs),
+                                   (gradient.reshape(start.shape) - (model.weights - start))[:, :, None])[:, :, 0]
+            # Sums in another order differ in their last digits; scores should not.
+            model.weights = np.round(model.weights + step, 9)
+
+
 def train(texts: DataFrame) -> tuple[BitModel, DataFrame]:
     """Learn from every text of a table; returns the model and all word counts (word, n).
 
     Words that make up less than 2^-22 of the training tokens are only in the count table, so the model's size is bounded
-    whatever the corpus. The mixing weights alone are fitted to a sample of 400 texts. Null texts are empty.
+    whatever the corpus. Null texts are empty.
     """
     spark = texts.sparkSession
     texts = texts.select("text")
@@ -250,9 +286,7 @@ def train(texts: DataFrame) -> tuple[BitModel, DataFrame]:
     tables = tables.reshape(2, -1)
     # Both counts of a slot lie in one 64-bit entry, so one look-up finds them.
     model.tables = tables.view(np.uint32).astype(np.float32).view(np.uint64)
-    sample = texts.withColumn("at", F.xxhash64("text")).orderBy("at").limit(SAMPLE_DOCS).select("text").toArrow()
-    if len(sample):
-        model.fit_weights(sample.column("text").combine_chunks())
+    _fit_weights(model, texts)
     return model, counts
 
 

@@ -104,3 +104,15 @@ def test_language_model_without_training_texts(spark):
 def test_rare_insults_enter_the_lexicon():
     # Made-up counts of toxic and other documents with each word.
     assert set(_choose({"dolt": (40, 0), "oaf": (900, 3), "today": (60, 30)}, 2250, 17_750)) == {"dolt", "oaf"}
+
+
+def test_mixing_weights_follow_every_text(spark):
+    from cairn.llm.language_model import train
+
+    # Made-up texts: more of them than a fixed sample would hold, the later kind far rarer.
+    texts = [f"the cat {i % 7} sat on the mat {i % 5}" for i in range(900)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    whole = train(df.repartition(5))[0].weights
+    assert whole.tolist() == train(df.coalesce(1))[0].weights.tolist()
+    doubled = train(df.union(df))[0].weights
+    assert abs(doubled - whole).max() > 1e-6
