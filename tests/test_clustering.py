@@ -207,3 +207,9 @@ def test_inertia_of_many_centre_sets_equals_numpy(spark):
         z = [p2, p3][pid].transform(x, ["a", "b"])
         want = ((z[:, None, :] - cents[None]) ** 2).sum(-1).min(axis=1).sum()
         assert got[key] == pytest.approx(want, rel=1e-12)
+
+
+def test_rows_of_one_file_are_spread_over_all_cores(spark):
+    rows = km.spread(spark.range(1000).coalesce(1))
+    sizes = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and rows.distinct().count() == 1000
