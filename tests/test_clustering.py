@@ -121,6 +121,19 @@ def test_silhouette_with_empty_blocks_and_few_large_ones(spark):
     assert _block_count(3_000_000, 2048) == -(-3_000_000 // LARGEST_BLOCK)
 
 
+def test_silhouettes_of_many_clusterings_write_few_sums(spark):
+    from cairn.operators.quality import _block_count
+
+    rng = np.random.default_rng(4)
+    x, ks = rng.normal(size=(90, 2)), [2, 3, 4, 5]
+    labs = [rng.permutation(np.arange(90) % k) for k in ks]  # nearly every row has labels of its own
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]], [int(lab[i]) for lab in labs]) for i in range(90)],
+                               "_id long, x array<double>, lab array<int>")
+    assert silhouettes(df, ks, block=25) == pytest.approx([_silhouette_brute(x, lab) for lab in labs], abs=1e-9)
+    # A row's sums are written once per block: 54 clusters in 16 blocks would take far more room than the rows.
+    assert _block_count(500_000, 2048, clusters=54) * 2 < _block_count(500_000, 2048, clusters=3)
+
+
 def test_sampled_silhouette_keeps_small_clusters(spark):
     x = [[float(i % 50) / 50] for i in range(3000)] + [[1.5], [1.6]]
     lab = np.array([0] * 3000 + [1] * 2)
