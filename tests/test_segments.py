@@ -151,3 +151,19 @@ def test_events_meet_few_candidates_in_a_dense_cell(spark):
     # The third cell is far from all starts. About 100 lie in each of the others, and 600 within a cell's diagonal of its centre.
     assert len(lists) == 48 and all(lists)
     assert max(map(len, lists)) < 100
+
+
+def test_nearest_start_of_lists():
+    import pyarrow as pa
+
+    from cairn.operators.snap import _nearest_start
+
+    start = lambda lat, lon, sid: {"_slat": lat, "_slon": lon, "_sid": sid}
+    lists = pa.array([[start(9.0, 9.0, 1)], None, [start(0.0, 3.0, 7), start(4.0, 0.0, 5), start(0.0, -3.0, 6)], [], [start(1.0, 1.0, 2)]],
+                     pa.list_(pa.struct({"_slat": pa.float64(), "_slon": pa.float64(), "_sid": pa.int64()})))
+    zeros = pa.array([0.0] * 5)
+    # Lowest id on ties; also for a part of a longer array.
+    expected = [{"d2": 162.0, "sid": 1}, None, {"d2": 9.0, "sid": 6}, None, {"d2": 2.0, "sid": 2}]
+    assert _nearest_start(zeros, zeros, lists).to_pylist() == expected
+    assert _nearest_start(zeros[1:], zeros[1:], lists[1:]).to_pylist() == expected[1:]
+    assert _nearest_start(zeros[1:2], zeros[1:2], lists[1:2]).to_pylist() == [None]
