@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow as pa
+
 from cairn.operators import events as ev
 from cairn.plans.event_jobs import clean_pings
 from cairn.sources.tables import SCHEMAS
@@ -107,3 +109,13 @@ def test_alert_of_a_device_that_stops_reporting(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [(r.device_id, r.timestamp) for r in spark.read.parquet(str(w / "alerts")).collect()] == [("lost", t0 + dt.timedelta(minutes=2))]
+
+
+def test_reports_reach_the_state_as_one_row_per_group_of_devices():
+    columns = ["devices", "device_id", "us", "longitude", "latitude", "off_track"]
+    batches = [pa.RecordBatch.from_arrays([pa.array([i % 3 for i in range(n, n + 50)]), pa.array([f"d{i % 6}" for i in range(n, n + 50)]),
+                                           pa.array(range(n, n + 50)), *[pa.array([None] * 50, t) for t in (pa.float64(), pa.float64(), pa.bool_())]],
+                                          columns) for n in (0, 50, 100)]
+    rows = pa.Table.from_batches(detectors._bundles(iter(batches))).to_pylist()
+    assert [(r["devices"], r["earliest"], r["newest"]) for r in rows] == [(0, 0, 147), (1, 1, 148), (2, 2, 149)]
+    assert sorted(us for r in rows for us in detectors._unpacked(r["reports"])["us"].to_pylist()) == list(range(150))
