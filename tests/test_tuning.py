@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 import types
 
 import numpy as np
@@ -93,3 +94,23 @@ def test_reports_on_a_labelled_model(spark, monkeypatch):
     first = {r.segment_id: r.slope for r in model_jobs.segments_in_cluster(spark, "any").collect()}
     assert first == {i: float(i + ALL_FEATURES.index("slope")) for i in (1, 2)}
     assert model_jobs.segments_in_cluster(spark, "any", label=-1).collect() == []
+
+
+def test_grid_search_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in (files.apply(i).getName() for i in range(files.size())) if f.startswith("shuffle_")}
+
+    draw = np.random.default_rng(3)
+    rows = spark.createDataFrame([(i, *map(float, draw.normal(size=6) + 9 * (i % 2))) for i in range(60)],
+                                 "segment_id long, " + ", ".join(f"{f} double" for f in ALL_FEATURES)).persist()
+    rows.count()
+    before = shuffled()
+    trials, _ = run_grid(rows, Grid((2,), (5,), (1,), ("lloyd",), ("standard",), ("all",)))
+    for _ in range(50):
+        left = shuffled() - before
+        if not left:
+            break
+        time.sleep(0.2)
+    rows.unpersist()
+    assert len(trials) == 1 and not left
